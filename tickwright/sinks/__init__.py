@@ -1,0 +1,7 @@
+"""Writers: history tables, keyed merges, snapshots, quarantine and topic publishing."""
+
+from tickwright.sinks.tables import TableSink, append_table, replace_partitions, \
+    merge_by_key, write_snapshot_csv, publish_messages, table_exists, write_table
+
+__all__ = ["TableSink", "append_table", "replace_partitions", "merge_by_key",
+           "write_snapshot_csv", "publish_messages", "table_exists", "write_table"]
