@@ -263,8 +263,11 @@ def volume_spikes(trades: DataFrame, z_threshold: float = 3.0, lookback: int = 2
            .withColumn("_window", F.collect_list("volume_usd").over(w_prev))
            .where(F.col("hour_start") - F.expr(f"INTERVAL {lookback} HOURS") >= F.col("_first"))
            .withColumn("mean", F.aggregate("_window", F.lit(0.0), lambda a, x: a + x) / n))
-    out = out.withColumn("std", F.sqrt(F.aggregate(
-        "_window", F.lit(0.0), lambda a, x: a + (x - F.col("mean")) * (x - F.col("mean"))) / n))
+    # Hours missing from the frame had no trades: each adds (0 - mean)^2 to the variance.
+    missing = F.lit(n) - F.size("_window")
+    squares = F.aggregate("_window", F.lit(0.0),
+                          lambda a, x: a + (x - F.col("mean")) * (x - F.col("mean")))
+    out = out.withColumn("std", F.sqrt((squares + missing * F.col("mean") * F.col("mean")) / n))
     out = out.withColumn("z", (F.col("volume_usd") - F.col("mean")) / F.col("std"))
     return (out.where((F.col("std") > 0) & (F.col("z") > z_threshold))
             .select("base", "hour_start", "volume_usd", "mean", "std", "z"))
