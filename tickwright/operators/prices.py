@@ -27,12 +27,13 @@ def price_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Ticks of distinct messages: partition, offset, pos, base, price_text, tick_time.
 
     ``tick_time`` is the broker receive time; the price feed carries no event time.
-    Re-delivered copies are identical, so de-duplicating on the tick key is exact.
+    Re-delivered copies are identical, so a distinct over the ticks is exact; it reuses an
+    existing partitioning on the message key.
     """
     ticks = (explode_prices(messages.select("partition", "offset", "received_at", "value"))
              .select("partition", "offset", "pos", "base", "price_text",
                      F.col("received_at").alias("tick_time")))
-    return ticks.dropDuplicates(TICK_KEY) if dedupe else ticks
+    return ticks.distinct() if dedupe else ticks
 
 
 def usable_ticks(ticks: DataFrame, positive: bool = False) -> DataFrame:

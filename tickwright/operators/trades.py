@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickwright.functions.payload import decode_utf8, parse_trade_payload, \
-    trade_payload_is_valid
+from tickwright.functions.payload import decode_utf8, parse_trade_payload
 from tickwright.functions.time import event_time
 from tickwright.schemas import CORRUPT_FIELD
 
@@ -17,6 +16,17 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("value_text", decode_utf8(F.col("value")))
 
 
+def _flatten_payload(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each payload once and expose its fields as columns.
+
+    The parsed struct goes through a one-element ``inline``: filters on the fields then
+    stay above the generator, so the optimizer cannot copy the JSON parse into each filter
+    condition and the payload is parsed exactly once per row.
+    """
+    parsed = messages.select(*keep, parse_trade_payload(decode_utf8(F.col("value"))).alias("_p"))
+    return parsed.select(*keep, F.inline(F.array("_p")))
+
+
 def parse_trades(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Parse every trade message into typed columns and an ``is_valid`` flag.
 
@@ -25,25 +35,27 @@ def parse_trades(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     present.  Invalid messages keep null trade fields.  ``timestamp`` is the event time as a
     UTC timestamp and ``price_usd`` takes ``priceUsd``, else ``price_usd``.
     """
-    parsed = parse_trade_payload(decode_utf8(F.col("value")))
-    p = F.col("_p")
-    valid = trade_payload_is_valid(p)
+    keep = [c for c in messages.columns if keep_value or c != "value"]
+    if "value" not in keep:
+        keep_in = keep + ["value"]
+    else:
+        keep_in = keep
+    flat = _flatten_payload(messages.select(*keep_in), keep)
+    valid = F.col(CORRUPT_FIELD).isNull() & F.col("timestamp").isNotNull()
 
     def field(name):
-        return F.when(valid, p[name])
+        return F.when(valid, F.col(name))
 
-    keep = [c for c in messages.columns if keep_value or c != "value"]
-    return (messages.withColumn("_p", parsed)
-            .select(*keep,
-                    F.coalesce(valid, F.lit(False)).alias("is_valid"),
-                    field("exchange").alias("exchange"),
-                    field("base").alias("base"),
-                    field("quote").alias("quote"),
-                    field("direction").alias("direction"),
-                    field("price").alias("price"),
-                    field("volume").alias("volume"),
-                    event_time(field("timestamp")).alias("timestamp"),
-                    F.coalesce(field("priceUsd"), field("price_usd")).alias("price_usd")))
+    return flat.select(*keep,
+                       valid.alias("is_valid"),
+                       field("exchange").alias("exchange"),
+                       field("base").alias("base"),
+                       field("quote").alias("quote"),
+                       field("direction").alias("direction"),
+                       field("price").alias("price"),
+                       field("volume").alias("volume"),
+                       event_time(field("timestamp")).alias("timestamp"),
+                       F.coalesce(field("priceUsd"), field("price_usd")).alias("price_usd"))
 
 
 def parse_trades_preview(messages: DataFrame) -> DataFrame:
@@ -51,18 +63,17 @@ def parse_trades_preview(messages: DataFrame) -> DataFrame:
 
     Unlike :func:`parse_trades` a record without event time still shows its other fields.
     """
-    p = F.col("_p")
-    clean = p.isNotNull() & p[CORRUPT_FIELD].isNull()
+    flat = _flatten_payload(messages.select("value"), [])
+    clean = F.col(CORRUPT_FIELD).isNull()
 
     def field(name):
-        return F.when(clean, p[name])
+        return F.when(clean, F.col(name))
 
-    return (messages.withColumn("_p", parse_trade_payload(decode_utf8(F.col("value"))))
-            .select(field("exchange").alias("exchange"), field("base").alias("base"),
-                    field("quote").alias("quote"), field("direction").alias("direction"),
-                    field("price").alias("price"), field("volume").alias("volume"),
-                    event_time(field("timestamp")).alias("timestamp"),
-                    F.coalesce(field("priceUsd"), field("price_usd")).alias("price_usd")))
+    return flat.select(field("exchange").alias("exchange"), field("base").alias("base"),
+                       field("quote").alias("quote"), field("direction").alias("direction"),
+                       field("price").alias("price"), field("volume").alias("volume"),
+                       event_time(field("timestamp")).alias("timestamp"),
+                       F.coalesce(field("priceUsd"), field("price_usd")).alias("price_usd"))
 
 
 def valid_trades(messages: DataFrame, columns: list[str] | None = None,
@@ -72,7 +83,9 @@ def valid_trades(messages: DataFrame, columns: list[str] | None = None,
     Columns are ``partition, offset, received_at`` plus the requested trade columns
     (default all) and ``trade_time`` (the event time).  Parsing and projection run before
     the de-duplication shuffle so that only the needed columns cross the network;
-    re-delivered copies are identical, so keeping any one of them is exact.
+    re-delivered copies are identical, so keeping any one of them is exact, and the
+    de-duplication is a distinct over the projected rows: a hash aggregation that reuses
+    an existing partitioning on the message key.
     """
     trades = parse_trades(messages).where(F.col("is_valid"))
     wanted = columns or ["exchange", "base", "quote", "direction", "price", "volume",
@@ -83,7 +96,7 @@ def valid_trades(messages: DataFrame, columns: list[str] | None = None,
     out = trades.select(*cols).withColumn("trade_time", F.col("timestamp"))
     if "timestamp" not in wanted:
         out = out.drop("timestamp")
-    return out.dropDuplicates(MESSAGE_KEY) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 def with_notional(trades: DataFrame, name: str = "notional") -> DataFrame:

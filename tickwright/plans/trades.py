@@ -119,7 +119,7 @@ def trade_payload_dedup(spark: SparkSession, root: str) -> DataFrame:
               .where(F.col("is_valid"))
               .select("partition", "offset", "received_at", "value", "base",
                       F.col("timestamp").alias("trade_time"))
-              .dropDuplicates(["partition", "offset"]))
+              .distinct())
     return ta.payload_copies(parsed)
 
 

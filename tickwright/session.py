@@ -40,16 +40,20 @@ def build_session(app_name: str = "tickwright", master: str | None = None,
     return builder.getOrCreate()
 
 
+WORK_DIR_KEY = "tickwright.work.dir"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; when unset, a fresh local folder is created and
-    recorded in the session so that later calls and ``DataFrame.checkpoint`` use it.
+    Read from ``spark.checkpoint.dir``.  That setting can only be given when the session
+    starts; when it is absent a fresh local folder is created once per session, remembered
+    under ``tickwright.work.dir`` and used as the SparkContext checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not root:
         root = tempfile.mkdtemp(prefix="tickwright-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(WORK_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

@@ -16,11 +16,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+MESSAGE_KEY = ["partition", "offset"]
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition an input by ``keys`` when its scan has fewer splits than the cluster
+    runs tasks in parallel (for example one large row group).
+
+    Large inputs already scan in many tasks and are left alone, so they never pay for a
+    shuffle of the raw rows; a small or unsplittable input is spread so that parsing runs
+    in parallel, and the de-duplication on the same keys then needs no further exchange.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, *keys)
+    return df
+
+
 def _messages(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = read_table(spark, root, name)
     # Broker times are instants; keep them as session-zone TIMESTAMP (the session is UTC).
-    return df.select("partition", "offset",
-                     F.col("received_at").cast("timestamp").alias("received_at"), "value")
+    out = df.select("partition", "offset",
+                    F.col("received_at").cast("timestamp").alias("received_at"), "value")
+    return spread(out, MESSAGE_KEY)
 
 
 def trade_messages(spark: SparkSession, root: str) -> DataFrame:
