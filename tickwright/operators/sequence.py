@@ -17,6 +17,18 @@ from tickwright.functions.time import bucket_start
 DEFAULT_BUCKET = "1 minute"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it from there.
+
+    The ordered scans read their input several times (row windows, bucket summaries and the
+    join back); materialising the narrow input once avoids re-reading and re-parsing the
+    raw feed for every branch, and cuts the lineage a lost executor would have to replay.
+    """
+    from tickwright.session import work_root
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _cols(names):
     return [F.col(n) if isinstance(n, str) else n for n in names]
 

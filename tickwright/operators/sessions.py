@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickwright.functions.time import bucket_start
-from tickwright.operators.sequence import carry_forward
+from tickwright.operators.sequence import carry_forward, materialize
 
 
 def _running_max_before(df: DataFrame, key: str, order: list[str], value: str, time_col: str,
@@ -38,12 +38,12 @@ def merge_sessions(items: DataFrame, gap_seconds: int = 300, width: str = "1 hou
     and ``volume``.
     """
     order = ["start", "last", "_tie"]
-    data = items.withColumn("_tie", F.monotonically_increasing_id())
+    data = materialize(items.withColumn("_tie", F.monotonically_increasing_id()))
     data = _running_max_before(data, "base", order, "last", "start", width, "_prev_end")
     gap_us = F.lit(gap_seconds * 1_000_000)
     new_run = (F.col("_prev_end").isNull()
                | ((F.unix_micros("start") - F.unix_micros("_prev_end")) >= gap_us))
-    data = data.withColumn("_run_start", F.when(new_run, F.col("start")))
+    data = materialize(data.withColumn("_run_start", F.when(new_run, F.col("start"))))
     labelled = carry_forward(data, ["base"], order, "_run_start", "start", width, out="_run")
     sessions = labelled.groupBy("base", "_run").agg(
         F.max("last").alias("last_trade"), F.sum("trades").alias("trades"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickwright.functions.time import bucket_start
-from tickwright.operators.sequence import carry_forward, with_previous
+from tickwright.operators.sequence import carry_forward, materialize, with_previous
 from tickwright.operators.trades import select_asset, with_notional
 
 TRADE_ORDER = ["trade_time", "partition", "offset"]
@@ -210,13 +210,14 @@ def stratified_sample(trades: DataFrame, fraction: float = 0.01, seed: int = 42)
 def direction_streaks(trades: DataFrame, min_trades: int = 10,
                       bucket: str = "1 minute") -> DataFrame:
     """Maximal runs of same-side trades per asset with at least ``min_trades`` trades."""
-    t = trades.where(F.col("base").isNotNull() & F.col("direction").isin("buy", "sell")) \
-        .select("base", "partition", "offset", "trade_time", "direction")
+    t = materialize(trades.where(F.col("base").isNotNull()
+                                 & F.col("direction").isin("buy", "sell"))
+                    .select("base", "partition", "offset", "trade_time", "direction"))
     prev = with_previous(t, ["base"], TRADE_ORDER, ["direction"], "trade_time", bucket)
-    starts = prev.withColumn("_start", F.when(
+    starts = materialize(prev.withColumn("_start", F.when(
         F.col("prev_direction").isNull() | (F.col("prev_direction") != F.col("direction")),
         F.struct(F.col("partition").alias("p"), F.col("offset").alias("o"),
-                 F.col("trade_time").alias("t"))))
+                 F.col("trade_time").alias("t")))))
     labelled = carry_forward(starts, ["base"], TRADE_ORDER, "_start", "trade_time", bucket,
                              out="_run")
     runs = labelled.groupBy("base", "_run").agg(
@@ -324,8 +325,8 @@ def price_asof(trades: DataFrame, ticks: DataFrame, bucket: str = "1 minute") ->
                      F.col("price").alias("_tick"),
                      F.lit(None).cast("timestamp").alias("trade_time"))
     order = ["_time", "_kind", "partition", "offset", "pos"]
-    both = carry_forward(t.unionByName(p), ["base"], order, "_tick", "_time", bucket,
-                         out="feed_price")
+    both = carry_forward(materialize(t.unionByName(p)), ["base"], order, "_tick", "_time",
+                         bucket, out="feed_price")
     out = both.where(F.col("_kind") == 1)
     return out.select("partition", "offset", "base", "trade_time", "usd", "feed_price",
                       F.when((F.col("feed_price") != 0), F.lit(100.0) * (
