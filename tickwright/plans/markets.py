@@ -241,3 +241,32 @@ def conversion_graph_components(spark: SparkSession, root: str, day=None) -> Dat
     day = _day_text(day) if day else _latest_value(rows, F.col("day"))
     edges = ma.pair_edges(rows.where(F.col("day") == F.lit(day).cast("date")))
     return ma.component_table(ma.connected_components(edges))
+
+
+def trade_vs_snapshot_volume(spark: SparkSession, root: str, day=None,
+                             exchange: str = "kopex") -> DataFrame:
+    """Reconcile the trade feed's USD volume with the snapshot's 24-hour volume.
+
+    For snapshot day D (default: the latest stored day) and one exchange, the reported
+    24-hour volume per asset is set against the feed's traded USD volume over the day before
+    D.  Both sides are aggregated first, so the full outer join is between one row per asset.
+    """
+    from tickwright.operators.trades import valid_trades, with_notional
+    rows = _rows(spark, root)
+    lines = tables.market_csv_lines(spark, root)
+    d = date_param(day, latest(lines.select(snapshot_day_of_file(F.col("file_name"))
+                                            .alias("d")), "d"))
+    snap = (rows.where((F.col("day") == d) & (F.col("exchange") == F.lit(exchange))
+                       & F.col("base").isNotNull())
+            .groupBy("base").agg(F.sum("volume_usd_24_hr").alias("snapshot_usd")))
+    start = F.to_timestamp(F.date_sub(d, 1))
+    trades = with_notional(valid_trades(tables.trade_messages(spark, root),
+                                        ["exchange", "base", "volume", "price_usd"]))
+    fed = (trades.where((F.col("exchange") == F.lit(exchange)) & F.col("base").isNotNull()
+                        & (F.col("trade_time") >= start)
+                        & (F.col("trade_time") < F.to_timestamp(d)))
+           .groupBy("base").agg(F.sum("notional").alias("trade_usd")))
+    both = snap.join(fed, "base", "full_outer")
+    return both.select("base", "snapshot_usd", "trade_usd",
+                       F.when(F.col("snapshot_usd") != 0, F.col("trade_usd")
+                              / F.col("snapshot_usd")).alias("ratio"))

@@ -647,6 +647,19 @@ comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)""")) + "
 SELECT node AS asset, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
 
+TRADE_VS_SNAPSHOT_VOLUME_SQL = _with(VALID_TRADES, SNAPSHOT_ROWS, """
+d AS (SELECT max(CAST(substr(file_name, 1, 10) AS DATE)) AS day FROM market_csv_lines),
+s AS (SELECT base, sum(volume_usd_24_hr) AS snapshot_usd FROM snap
+      WHERE day = (SELECT day FROM d) AND exchange = 'kopex' AND base IS NOT NULL GROUP BY base),
+t AS (SELECT base, sum(volume * price_usd) AS trade_usd FROM vt
+      WHERE exchange = 'kopex' AND base IS NOT NULL
+      AND trade_time >= CAST((SELECT day FROM d) - 1 AS TIMESTAMP)
+      AND trade_time < CAST((SELECT day FROM d) AS TIMESTAMP) GROUP BY base)""") + """
+SELECT coalesce(s.base, t.base) AS base, s.snapshot_usd, t.trade_usd,
+  CASE WHEN s.snapshot_usd <> 0 THEN t.trade_usd / s.snapshot_usd END AS ratio
+FROM s FULL OUTER JOIN t ON s.base = t.base
+"""
+
 # Name of each job -> the SQL stating its result with default parameters.
 QUERIES = {
     "asset_list": ASSET_LIST_SQL,
@@ -700,6 +713,7 @@ QUERIES = {
     "market_fetch_status": MARKET_FETCH_STATUS_SQL,
     "snapshot_retention": SNAPSHOT_RETENTION_SQL,
     "conversion_graph_components": CONVERSION_GRAPH_COMPONENTS_SQL,
+    "trade_vs_snapshot_volume": TRADE_VS_SNAPSHOT_VOLUME_SQL,
     "trade_stream_dedup": TRADE_STREAM_DEDUP_SQL,
     "message_rate_stream": MESSAGE_RATE_CLOSED_SQL,
     "latest_price_stream": LATEST_PRICES_SQL,
