@@ -332,3 +332,43 @@ def price_asof(trades: DataFrame, ticks: DataFrame, bucket: str = "1 minute") ->
                       F.when((F.col("feed_price") != 0), F.lit(100.0) * (
                           F.col("usd") - F.col("feed_price")) / F.col("feed_price"))
                       .alias("deviation_pct"))
+
+
+def anomaly_scores(trades: DataFrame, bucket: str = "1 minute") -> DataFrame:
+    """Score each trade by how unusual its size, price and timing are for its asset.
+
+    Three per-asset z-scores: ``size_z`` of the log USD size, ``price_z`` of the log ratio
+    of the USD price to the median of the asset's trades in the same minute, and ``gap_z``
+    of the log seconds since the asset's previous trade.  ``score`` is the root mean square
+    of the z-scores a trade has.  Per-asset moments are one aggregate row per asset, joined
+    back; the previous trade comes from the bucketed ordered scan.
+    """
+    t = materialize(trades.where(F.col("base").isNotNull())
+                    .select("partition", "offset", "base", "trade_time", "volume", "price_usd"))
+    minute = bucket_start(F.col("trade_time"), "1 minute")
+    w = Window.partitionBy("base", "_minute")
+    feats = (t.withColumn("_minute", minute)
+             .withColumn("_median", F.median(F.when(F.col("price_usd") > 0, F.col("price_usd")))
+                         .over(w))
+             .withColumn("size_x", F.log(F.when(F.col("volume") * F.col("price_usd") > 0,
+                                                F.col("volume") * F.col("price_usd"))))
+             .withColumn("price_x", F.log(F.when(F.col("price_usd") > 0, F.col("price_usd"))
+                                          / F.col("_median")))
+             .drop("_minute", "_median"))
+    prev = with_previous(feats, ["base"], TRADE_ORDER, ["trade_time"], "trade_time", bucket)
+    gap = (F.unix_micros("trade_time") - F.unix_micros("prev_trade_time")) / F.lit(1e6)
+    feats = prev.withColumn("gap_x", F.log1p(gap)).drop("prev_trade_time")
+    names = ["size", "price", "gap"]
+    stats = feats.groupBy("base").agg(
+        *[F.avg(f"{n}_x").alias(f"{n}_m") for n in names],
+        *[F.stddev_pop(f"{n}_x").alias(f"{n}_s") for n in names])
+    out = feats.join(stats, "base")
+    for n in names:
+        out = out.withColumn(f"{n}_z", F.when(F.col(f"{n}_s") > 0, (F.col(f"{n}_x")
+                                                                    - F.col(f"{n}_m"))
+                                              / F.col(f"{n}_s")))
+    zs = [F.col(f"{n}_z") for n in names]
+    present = sum(F.when(z.isNotNull(), 1).otherwise(0) for z in zs)
+    squares = sum(F.coalesce(z * z, F.lit(0.0)) for z in zs)
+    return out.select("partition", "offset", "base", "trade_time", "size_z", "price_z", "gap_z",
+                      F.when(present > 0, F.sqrt(squares / present)).alias("score"))

@@ -125,3 +125,11 @@ def price_vs_snapshot_price(spark: SparkSession, root: str) -> DataFrame:
                       F.when(F.col("feed_price") != 0, F.lit(100.0) * (
                           F.col("snapshot_price") - F.col("feed_price")) / F.col("feed_price"))
                       .alias("deviation_pct"))
+
+
+def asset_return_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7,
+                          min_returns: int = 24) -> DataFrame:
+    """Group assets whose hourly return series have a similar shape (k-means)."""
+    from tickwright.operators.clustering import cluster_assets, return_shape_vectors
+    returns = pa.hourly_returns(usable_ticks(_ticks(spark, root)))
+    return cluster_assets(return_shape_vectors(returns, min_returns), k, seed)

@@ -134,3 +134,8 @@ def trade_price_asof(spark: SparkSession, root: str) -> DataFrame:
     trades = _trades(spark, root, ["base", "price_usd"])
     ticks = usable_ticks(price_ticks(tables.price_messages(spark, root)))
     return ta.price_asof(trades, ticks)
+
+
+def trade_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per trade: how unusual its size, price and timing are for its asset."""
+    return ta.anomaly_scores(_trades(spark, root, ["base", "volume", "price_usd"]))
