@@ -152,8 +152,8 @@ def rsi(ticks: DataFrame, n: int = 14) -> DataFrame:
     rest = d.where(F.col("_i") > n).join(seed, "base").withColumn("_chunk",
                                                                   F.to_date("hour_start"))
     alpha = 1.0 / n
-    g = smooth(rest, ["base"], ["hour_start"], "_gain", alpha, "_g0", "_chunk", "avg_gain")
-    gl = smooth(g, ["base"], ["hour_start"], "_loss", alpha, "_l0", "_chunk", "avg_loss")
+    gl = smooth(rest, ["base"], ["hour_start"], ["_gain", "_loss"], alpha, ["_g0", "_l0"],
+                "_chunk", ["avg_gain", "avg_loss"])
     first = (d.where(F.col("_i") == n).join(seed, "base")
              .select("base", "hour_start", "close", F.col("_g0").alias("avg_gain"),
                      F.col("_l0").alias("avg_loss")))

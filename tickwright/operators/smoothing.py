@@ -16,54 +16,71 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 
-def _local_pass(alpha: float, order: list[str], value: str):
+def _local_pass(alpha: float, order: list[str], values: list[str]):
+    keep = 1.0 - alpha
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
-        v = pdf[value].to_numpy(dtype=float)
-        s = np.empty(len(v))
-        acc = 0.0
-        keep = 1.0 - alpha
-        for i, x in enumerate(v):
-            acc = keep * acc + alpha * x
-            s[i] = acc
-        pdf = pdf.assign(_s=s, _decay=keep ** np.arange(1, len(v) + 1, dtype=float))
-        return pdf
+        n = len(pdf)
+        extra = {"_decay": keep ** np.arange(1, n + 1, dtype=float)}
+        for j, value in enumerate(values):
+            v = pdf[value].to_numpy(dtype=float)
+            s = np.empty(n)
+            acc = 0.0
+            for i, x in enumerate(v):
+                acc = keep * acc + alpha * x
+                s[i] = acc
+            extra[f"_s{j}"] = s
+        return pdf.assign(**extra)
     return run
 
 
-def _carry_pass(keys: list[str]):
+def _carry_pass(keys: list[str], count: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_chunk", kind="mergesort")
-        state = float(pdf["_init"].iloc[0])
-        incoming = np.empty(len(pdf))
-        for i, (decay, s) in enumerate(zip(pdf["_chunk_decay"], pdf["_chunk_s"])):
-            incoming[i] = state
-            state = decay * state + s
-        return pdf[keys + ["_chunk"]].assign(_incoming=incoming)
+        out = pdf[keys + ["_chunk"]].copy()
+        decay = pdf["_chunk_decay"].to_numpy(dtype=float)
+        for j in range(count):
+            state = float(pdf[f"_init{j}"].iloc[0])
+            incoming = np.empty(len(pdf))
+            for i, s in enumerate(pdf[f"_chunk_s{j}"].to_numpy(dtype=float)):
+                incoming[i] = state
+                state = decay[i] * state + s
+            out[f"_in{j}"] = incoming
+        return out
     return run
 
 
-def smooth(df: DataFrame, keys: list[str], order: list[str], value: str, alpha: float,
-           init: str, chunk: str, out: str) -> DataFrame:
-    """Add ``out``: the exponentially smoothed ``value`` per key in ``order``.
+def smooth(df: DataFrame, keys: list[str], order: list[str], values: list[str] | str,
+           alpha: float, inits: list[str] | str, chunk: str,
+           outs: list[str] | str) -> DataFrame:
+    """Add the exponentially smoothed ``values`` per key in ``order`` as ``outs``.
 
-    ``init`` names a column holding, per key, the state before the key's first row;
-    ``chunk`` names the column that splits each key's rows (for example the day).
+    ``inits`` name columns holding, per key, each series' state before the key's first row;
+    ``chunk`` names the column that splits each key's rows (for example the day).  Several
+    series with the same ``alpha`` are smoothed in the same passes.
     """
-    schema = T.StructType(df.schema.fields + [T.StructField("_s", T.DoubleType()),
-                                              T.StructField("_decay", T.DoubleType())])
-    local = df.groupBy(*keys, chunk).applyInPandas(_local_pass(alpha, order, value), schema)
+    values, inits, outs = ([values] if isinstance(values, str) else values,
+                           [inits] if isinstance(inits, str) else inits,
+                           [outs] if isinstance(outs, str) else outs)
+    count = len(values)
+    schema = T.StructType(df.schema.fields + [T.StructField("_decay", T.DoubleType())]
+                          + [T.StructField(f"_s{j}", T.DoubleType()) for j in range(count)])
+    local = df.groupBy(*keys, chunk).applyInPandas(_local_pass(alpha, order, values), schema)
     last = F.struct(*[F.col(c) for c in order])
     summary = (local.groupBy(*keys, chunk)
-               .agg(F.max_by("_s", last).alias("_chunk_s"),
-                    F.max_by("_decay", last).alias("_chunk_decay"),
-                    F.first(init).alias("_init"))
+               .agg(F.max_by("_decay", last).alias("_chunk_decay"),
+                    *[F.max_by(f"_s{j}", last).alias(f"_chunk_s{j}") for j in range(count)],
+                    *[F.first(init).alias(f"_init{j}") for j, init in enumerate(inits)])
                .withColumnRenamed(chunk, "_chunk"))
     carry_schema = T.StructType([f for f in summary.schema.fields if f.name in keys]
-                                + [T.StructField("_chunk", summary.schema["_chunk"].dataType),
-                                   T.StructField("_incoming", T.DoubleType())])
-    carried = summary.groupBy(*keys).applyInPandas(_carry_pass(keys), carry_schema) \
+                                + [T.StructField("_chunk", summary.schema["_chunk"].dataType)]
+                                + [T.StructField(f"_in{j}", T.DoubleType())
+                                   for j in range(count)])
+    carried = summary.groupBy(*keys).applyInPandas(_carry_pass(keys, count), carry_schema) \
         .withColumnRenamed("_chunk", chunk)
-    joined = local.join(carried, keys + [chunk])
-    return (joined.withColumn(out, F.col("_decay") * F.col("_incoming") + F.col("_s"))
-            .drop("_s", "_decay", "_incoming"))
+    out = local.join(carried, keys + [chunk])
+    for j, name in enumerate(outs):
+        out = out.withColumn(name, F.col("_decay") * F.col(f"_in{j}") + F.col(f"_s{j}"))
+    return out.drop("_decay", *[f"_s{j}" for j in range(count)],
+                    *[f"_in{j}" for j in range(count)])

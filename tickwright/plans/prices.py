@@ -96,7 +96,8 @@ def return_correlation(spark: SparkSession, root: str) -> DataFrame:
 def top_movers_24h(spark: SparkSession, root: str, as_of=None, k: int = 5) -> DataFrame:
     """The k biggest gainers and losers over the 24 hours up to ``as_of``."""
     ticks = usable_ticks(_ticks(spark, root))
-    return pa.top_movers(ticks, timestamp_param(as_of, latest(ticks, "tick_time")), k)
+    undeduped = usable_ticks(price_ticks(tables.price_messages(spark, root), dedupe=False))
+    return pa.top_movers(ticks, timestamp_param(as_of, latest(undeduped, "tick_time")), k)
 
 
 def stale_assets_as_of(spark: SparkSession, root: str, as_of=None,
