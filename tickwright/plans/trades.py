@@ -52,29 +52,20 @@ def trade_ohlcv(spark: SparkSession, root: str, width: str = "1 hour") -> DataFr
     return ta.trade_ohlcv(_trades(spark, root, ["base", "quote", "price", "volume"]), width)
 
 
-def _last_trade_time(spark: SparkSession, root: str):
-    """The largest event time of the valid trades, as a scalar subquery.
-
-    A maximum needs no de-duplication, so the subquery parses without the shuffle.
-    """
-    parsed = valid_trades(tables.trade_messages(spark, root), ["base"], dedupe=False)
-    return latest(parsed, "trade_time")
-
-
 def asset_overview_24h(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One summary row per asset for the 24 hours up to ``as_of`` (default: last trade).
 
-    The window filter is on a column of the de-duplication, so Catalyst applies it before
-    the shuffle and only the last day of trades crosses the network.
+    The default ``as_of`` is a scalar subquery over the same de-duplicated trades, so
+    Spark can share that work between the subquery and the window.
     """
     trades = _trades(spark, root, ["base", "direction", "volume", "price_usd"])
-    return ta.asset_overview(trades, timestamp_param(as_of, _last_trade_time(spark, root)))
+    return ta.asset_overview(trades, timestamp_param(as_of, latest(trades, "trade_time")))
 
 
 def volume_leaders_24h(spark: SparkSession, root: str, as_of=None, k: int = 10) -> DataFrame:
     """The k assets with the most USD volume in the 24 hours up to ``as_of``."""
     trades = _trades(spark, root, ["base", "volume", "price_usd"])
-    return ta.volume_leaders(trades, timestamp_param(as_of, _last_trade_time(spark, root)), k)
+    return ta.volume_leaders(trades, timestamp_param(as_of, latest(trades, "trade_time")), k)
 
 
 def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
