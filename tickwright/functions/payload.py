@@ -52,8 +52,9 @@ def is_json_object_text(text: Column) -> Column:
 
 
 def finite_number(text: Column) -> Column:
-    """Price text read as a finite double; null for NaN, infinities and non-numbers."""
-    value = text.try_cast("double")
+    """Price text read as a finite double: decimal text only (exponent allowed), so NaN,
+    infinities, words and suffixed forms give null."""
+    value = F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 

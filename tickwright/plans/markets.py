@@ -270,3 +270,37 @@ def trade_vs_snapshot_volume(spark: SparkSession, root: str, day=None,
     return both.select("base", "snapshot_usd", "trade_usd",
                        F.when(F.col("snapshot_usd") != 0, F.col("trade_usd")
                               / F.col("snapshot_usd")).alias("ratio"))
+
+
+def load_snapshot_folder(spark: SparkSession, snapshot_root: str, day: str,
+                         history: str) -> DataFrame:
+    """Load a day's snapshot folder of CSV part files into the market history.
+
+    The folder ``<snapshot_root>/<day>_markets.csv`` is read with the positional text
+    schema (headers skipped whatever their names, nothing inferred); a line of other than
+    eight fields rejects the day before anything is written.  Fields are typed by position,
+    measures narrowed to 32-bit floats, and each row gets a random id and the day's midnight.
+    Returns the appended rows.
+    """
+    from tickwright.functions.ids import random_uuid
+    from tickwright.operators.markets import conform_markets, narrow_measures
+    from tickwright.schemas import CORRUPT_FIELD
+    from tickwright.sources.snapshots import read_market_snapshot
+    use_utc(spark)
+    raw = read_market_snapshot(spark, snapshot_root, day)
+    # Select the fields with the corrupt-record column, as a raw CSV query may not read
+    # that column alone.
+    bad = raw.where(F.col(CORRUPT_FIELD).isNotNull()).select(*MARKET_FIELDS, CORRUPT_FIELD) \
+        .limit(1).collect()
+    if bad:
+        raise SnapshotRejected(f"snapshot {day}: a line does not have {len(MARKET_FIELDS)} fields")
+    load_id = uuid.uuid4().hex
+    rows = (narrow_measures(conform_markets(raw.select(*MARKET_FIELDS)))
+            .withColumn("uuid", random_uuid())
+            .withColumn("timestamp", F.to_timestamp(F.lit(day)))
+            .withColumn("day", F.lit(day).cast("date"))
+            .withColumn("load_id", F.lit(load_id)))
+    append_table(rows, history, ["day"])
+    return (spark.read.parquet(history).where((F.col("day") == F.lit(day).cast("date"))
+                                              & (F.col("load_id") == load_id))
+            .select(*MARKET_HISTORY_COLUMNS))
