@@ -304,3 +304,8 @@ def load_snapshot_folder(spark: SparkSession, snapshot_root: str, day: str,
     return (spark.read.parquet(history).where((F.col("day") == F.lit(day).cast("date"))
                                               & (F.col("load_id") == load_id))
             .select(*MARKET_HISTORY_COLUMNS))
+
+
+def market_pipeline(spark: SparkSession, root: str, day: str, sink: str) -> DataFrame:
+    """Load the snapshot folder of ``day`` below ``root`` into the history table ``sink``."""
+    return load_snapshot_folder(spark, root, day, sink)

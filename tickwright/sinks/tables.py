@@ -106,3 +106,17 @@ def publish_messages(df: DataFrame, sink: TableSink) -> None:
         writer.save()
     else:
         payload.write.mode("append").format(sink.format).save(sink.path)
+
+
+def append_market_history(df: DataFrame, path: str) -> None:
+    """Append market history rows to the table at ``path``, partitioned by ``day``.
+
+    A rerun appends the day again; use :func:`replace_partitions` to reload a day instead.
+    """
+    rows = df if "day" in df.columns else df.withColumn("day", F.to_date("timestamp"))
+    append_table(rows, path, ["day"])
+
+
+def write_market_snapshot(df: DataFrame, root: str, day: str) -> str:
+    """Write rows as the headered CSV snapshot of ``day`` (``<root>/<day>_markets.csv``)."""
+    return write_snapshot_csv(df, root, f"{day}_markets.csv")
