@@ -80,17 +80,19 @@ def valid_trades(messages: DataFrame, columns: list[str] | None = None,
                  dedupe: bool = True) -> DataFrame:
     """Valid trades, one row per distinct (partition, offset).
 
-    Columns are ``partition, offset, received_at`` plus the requested trade columns
-    (default all) and ``trade_time`` (the event time).  Parsing and projection run before
+    Columns are ``partition, offset`` plus the requested columns (default all trade
+    columns and ``received_at``) and ``trade_time`` (the event time); ``received_at`` is
+    read only when requested, so scans and shuffles carry no unused column.  Parsing and projection run before
     the de-duplication shuffle so that only the needed columns cross the network;
     re-delivered copies are identical, so keeping any one of them is exact, and the
     de-duplication is a distinct over the projected rows: a hash aggregation that reuses
     an existing partitioning on the message key.
     """
-    trades = parse_trades(messages).where(F.col("is_valid"))
-    wanted = columns or ["exchange", "base", "quote", "direction", "price", "volume",
-                         "timestamp", "price_usd"]
-    cols = ["partition", "offset", "received_at"] + [c for c in wanted if c != "trade_time"]
+    wanted = columns or ["received_at", "exchange", "base", "quote", "direction", "price",
+                         "volume", "timestamp", "price_usd"]
+    keep = ["partition", "offset"] + (["received_at"] if "received_at" in wanted else [])
+    trades = parse_trades(messages.select(*keep, "value")).where(F.col("is_valid"))
+    cols = keep + [c for c in wanted if c not in ("trade_time", "received_at")]
     if "timestamp" not in cols:
         cols.append("timestamp")
     out = trades.select(*cols).withColumn("trade_time", F.col("timestamp"))

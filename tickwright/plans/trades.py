@@ -75,7 +75,7 @@ def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate percentiles of feed delay per topic partition."""
-    return ta.arrival_lag_quantiles(_trades(spark, root, ["base"]))
+    return ta.arrival_lag_quantiles(_trades(spark, root, ["received_at"]))
 
 
 def distinct_assets_hourly_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,7 @@ def volume_spikes_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def late_trade_report(spark: SparkSession, root: str, threshold_seconds: float = 60) -> DataFrame:
     """Trades that reached the broker more than ``threshold_seconds`` after they happened."""
-    return ta.late_trades(_trades(spark, root, ["base"]), threshold_seconds)
+    return ta.late_trades(_trades(spark, root, ["received_at", "base"]), threshold_seconds)
 
 
 def trade_payload_dedup(spark: SparkSession, root: str) -> DataFrame:
