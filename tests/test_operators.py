@@ -115,3 +115,14 @@ def test_keyed_ids_are_stable_and_distinct(spark):
            .collect()]
     assert ids[0] == ids[2] and ids[0] != ids[1] and len(ids[0]) == 36
     assert [len(p) for p in ids[0].split("-")] == [8, 4, 4, 4, 12]
+
+
+def test_components_keep_assets_without_a_partner(spark):
+    from tickwright.operators.market_analytics import component_table, connected_components, \
+        pair_edges
+    rows = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", None), ("z", "y")],
+                                 "base string, quote string")
+    got = {r.asset: (r.component, r.size) for r in
+           component_table(connected_components(pair_edges(rows))).collect()}
+    assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "x": ("x", 1),
+                   "y": ("y", 2), "z": ("y", 2)}

@@ -120,11 +120,18 @@ def market_dominance(rows: DataFrame) -> DataFrame:
 
 
 def pair_edges(rows: DataFrame) -> DataFrame:
-    """Undirected asset-to-asset edges (``src``, ``dst``) from traded pairs, both ways."""
+    """Undirected asset-to-asset edges (``src``, ``dst``) from traded pairs, both ways.
+
+    Every non-null asset text also gets a self edge, so an asset whose pair partner is
+    missing is still a node (a component of its own).
+    """
     pairs = rows.where(F.col("base").isNotNull() & F.col("quote").isNotNull()) \
-        .select(F.col("base").alias("src"), F.col("quote").alias("dst")).distinct()
-    return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct()
+        .select(F.col("base").alias("src"), F.col("quote").alias("dst"))
+    nodes = rows.select(F.col("base").alias("n")).unionByName(
+        rows.select(F.col("quote").alias("n"))).where(F.col("n").isNotNull())
+    selves = nodes.select(F.col("n").alias("src"), F.col("n").alias("dst"))
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.unionByName(selves).distinct()
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:

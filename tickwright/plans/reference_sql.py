@@ -638,9 +638,12 @@ WHERE CAST(substr(file_name, 1, 10) AS DATE) >
 """
 
 CONVERSION_GRAPH_COMPONENTS_SQL = "WITH RECURSIVE " + ",".join(c.strip() for c in (SNAPSHOT_ROWS, """
-e0 AS (SELECT DISTINCT base AS a, quote AS b FROM snap
-       WHERE day = (SELECT max(day) FROM snap) AND base IS NOT NULL AND quote IS NOT NULL),
-e AS (SELECT a, b FROM e0 UNION SELECT b, a FROM e0),
+dsnap AS (SELECT * FROM snap WHERE day = (SELECT max(day) FROM snap)),
+e0 AS (SELECT DISTINCT base AS a, quote AS b FROM dsnap
+       WHERE base IS NOT NULL AND quote IS NOT NULL),
+nodes AS (SELECT base AS n FROM dsnap WHERE base IS NOT NULL
+          UNION SELECT quote FROM dsnap WHERE quote IS NOT NULL),
+e AS (SELECT a, b FROM e0 UNION SELECT b, a FROM e0 UNION SELECT n, n FROM nodes),
 reach(node, other) AS (SELECT a, a FROM e UNION SELECT reach.node, e.b FROM reach
                        JOIN e ON reach.other = e.a),
 comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)""")) + """
