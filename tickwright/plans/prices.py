@@ -94,9 +94,11 @@ def return_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_movers_24h(spark: SparkSession, root: str, as_of=None, k: int = 5) -> DataFrame:
-    """The k biggest gainers and losers over the 24 hours up to ``as_of``."""
+    """The k biggest gainers and losers over the 24 hours up to ``as_of`` (default: the
+    last broker time of the price topic)."""
     ticks = usable_ticks(_ticks(spark, root))
-    return pa.top_movers(ticks, timestamp_param(as_of, latest(ticks, "tick_time")), k)
+    messages = tables.price_messages(spark, root)
+    return pa.top_movers(ticks, timestamp_param(as_of, latest(messages, "received_at")), k)
 
 
 def stale_assets_as_of(spark: SparkSession, root: str, as_of=None,
