@@ -30,12 +30,6 @@ def parse_trade_payload(text: Column) -> Column:
     return F.from_json(text, TRADE_PAYLOAD_SCHEMA, _STRICT_JSON)
 
 
-def trade_payload_is_valid(parsed: Column) -> Column:
-    """A cleanly parsed JSON object whose event time is present."""
-    return (parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
-            & parsed["timestamp"].isNotNull())
-
-
 def parse_price_map(text: Column) -> Column:
     """Parse a price payload as a map of asset id to price text.
 
