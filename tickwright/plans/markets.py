@@ -34,7 +34,7 @@ def _day_text(value) -> str:
 
 
 def _latest_value(df: DataFrame, column) -> str:
-    """The largest value of a small derived column, read on the driver as text."""
+    """The largest value of a small derived column, read on the Spark driver as text."""
     value = df.select(F.max(column)).first()[0]
     if value is None:
         raise ValueError("no rows to choose a default day from")
