@@ -63,7 +63,7 @@ def spikes(ticks: DataFrame, threshold_pct: float = 5.0, bucket: str = "1 minute
 
 
 def feed_gaps(ticks: DataFrame, threshold_seconds: float = 300,
-              bucket: str = "1 hour") -> DataFrame:
+              bucket: str = "1 minute") -> DataFrame:
     """Periods longer than the threshold between consecutive tick times of an asset."""
     times = ticks.select("base", "tick_time").distinct()
     prev = with_previous(times, ["base"], ["tick_time"], ["tick_time"], "tick_time", bucket)
@@ -240,7 +240,8 @@ def stale_assets(ticks: DataFrame, tracked: DataFrame, as_of: Column,
             .select("asset_id", "last_tick", "age_seconds"))
 
 
-def feed_price_before(points: DataFrame, ticks: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def feed_price_before(points: DataFrame, ticks: DataFrame,
+                      bucket: str = "1 minute") -> DataFrame:
     """For each (base, at) point, the price of the latest tick strictly before ``at``."""
     p = points.select("base", F.col("at").alias("_time"), F.lit(0).alias("_kind"),
                       F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"),

@@ -29,7 +29,8 @@ def _running_max_before(df: DataFrame, key: str, order: list[str], value: str, t
             .drop("_lmax", "_cmax", b))
 
 
-def merge_sessions(items: DataFrame, gap_seconds: int = 300, width: str = "1 hour") -> DataFrame:
+def merge_sessions(items: DataFrame, gap_seconds: int = 300,
+                   width: str = "1 minute") -> DataFrame:
     """Merge intervals (``base, start, last, trades, volume``) closer than the gap.
 
     An item continues the current session when it starts less than ``gap_seconds`` after
