@@ -126,3 +126,17 @@ def test_components_keep_assets_without_a_partner(spark):
            component_table(connected_components(pair_edges(rows))).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "x": ("x", 1),
                    "y": ("y", 2), "z": ("y", 2)}
+
+
+def test_exchange_summary_counts_one_day_and_nulls_zero_volume_price(spark):
+    from tickwright.operators.market_analytics import exchange_summary
+    rows = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "e1", "a", "q", 10.0, 2.0), (dt.date(2024, 1, 1), "e1", "a", "r",
+                                                           30.0, 4.0),
+         (dt.date(2024, 1, 2), "e1", "a", "q", 99.0, 9.0),
+         (dt.date(2024, 1, 1), "e2", "a", "q", 0.0, 5.0)],
+        "day date, exchange string, base string, quote string, volume_usd_24_hr double, "
+        "price_usd double")
+    got = {r.exchange: (r.pairs, r.volume_usd, r.price_usd) for r in
+           exchange_summary(rows, F.lit(dt.date(2024, 1, 1))).collect()}
+    assert got == {"e1": (2, 40.0, 3.5), "e2": (1, 0.0, None)}
