@@ -43,6 +43,16 @@ def test_junk_gives_invalid_rows_with_null_fields(spark):
     assert all(r.base is None and r.timestamp is None for r in rows)
 
 
+def test_text_fields_must_be_json_text(spark):
+    payloads = ['{"base":3,"timestamp":5}', '{"exchange":{"x":1},"timestamp":5}',
+                '{"direction":true,"timestamp":5}', '{"quote":null,"base":"a","timestamp":5}']
+    rows = parse_trades(_messages(spark, payloads)).collect()
+    assert [r.is_valid for r in rows] == [False, False, False, True]
+    assert rows[3].base == "a" and rows[3].quote is None
+    preview = parse_trades_preview(_messages(spark, payloads)).collect()
+    assert [r.base for r in preview] == [None, None, None, "a"]
+
+
 def test_unknown_fields_are_ignored_and_missing_fields_null(spark):
     payload = '{"timestamp":5,"tradeId":3,"note":"x","base":"a"}'
     row = parse_trades(_messages(spark, [payload])).collect()[0]

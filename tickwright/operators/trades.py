@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tickwright.functions.payload import decode_utf8, parse_trade_payload
 from tickwright.functions.time import event_time
-from tickwright.schemas import CORRUPT_FIELD
+from tickwright.schemas import CORRUPT_FIELD, TRADE_TEXT_FIELDS
 
 MESSAGE_KEY = ["partition", "offset"]
 
@@ -27,6 +27,21 @@ def _flatten_payload(messages: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.select(*keep, F.inline(F.array("_p")))
 
 
+def _text_fields_are_text() -> Column:
+    """Every text field present is a JSON string or JSON null (absent fields pass)."""
+    checks = [F.coalesce(F.schema_of_variant(F.col(name)).isin("STRING", "VOID"), F.lit(True))
+              for name in TRADE_TEXT_FIELDS]
+    out = checks[0]
+    for check in checks[1:]:
+        out = out & check
+    return out
+
+
+def _text(name: str) -> Column:
+    """A text field's string value; JSON null gives null."""
+    return F.try_variant_get(F.col(name), "$", "string")
+
+
 def parse_trades(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Parse every trade message into typed columns and an ``is_valid`` flag.
 
@@ -41,17 +56,15 @@ def parse_trades(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     else:
         keep_in = keep
     flat = _flatten_payload(messages.select(*keep_in), keep)
-    valid = F.col(CORRUPT_FIELD).isNull() & F.col("timestamp").isNotNull()
+    valid = (F.col(CORRUPT_FIELD).isNull() & F.col("timestamp").isNotNull()
+             & _text_fields_are_text())
 
     def field(name):
         return F.when(valid, F.col(name))
 
     return flat.select(*keep,
                        valid.alias("is_valid"),
-                       field("exchange").alias("exchange"),
-                       field("base").alias("base"),
-                       field("quote").alias("quote"),
-                       field("direction").alias("direction"),
+                       *[F.when(valid, _text(name)).alias(name) for name in TRADE_TEXT_FIELDS],
                        field("price").alias("price"),
                        field("volume").alias("volume"),
                        event_time(field("timestamp")).alias("timestamp"),
@@ -64,13 +77,12 @@ def parse_trades_preview(messages: DataFrame) -> DataFrame:
     Unlike :func:`parse_trades` a record without event time still shows its other fields.
     """
     flat = _flatten_payload(messages.select("value"), [])
-    clean = F.col(CORRUPT_FIELD).isNull()
+    clean = F.col(CORRUPT_FIELD).isNull() & _text_fields_are_text()
 
     def field(name):
         return F.when(clean, F.col(name))
 
-    return flat.select(field("exchange").alias("exchange"), field("base").alias("base"),
-                       field("quote").alias("quote"), field("direction").alias("direction"),
+    return flat.select(*[F.when(clean, _text(name)).alias(name) for name in TRADE_TEXT_FIELDS],
                        field("price").alias("price"), field("volume").alias("volume"),
                        event_time(field("timestamp")).alias("timestamp"),
                        F.coalesce(field("priceUsd"), field("price_usd")).alias("price_usd"))

@@ -15,13 +15,14 @@ MESSAGE_SCHEMA = T.StructType([
 # Name of the field that receives the raw text of a payload that does not parse cleanly.
 CORRUPT_FIELD = "_corrupt_record"
 
+# Text fields of a trade payload.  They are read as VARIANT so that their JSON type can be
+# checked: a number or an object where text belongs makes the message invalid.
+TRADE_TEXT_FIELDS = ["exchange", "base", "quote", "direction"]
+
 # A trade payload, by exact field name.  The feed sends the USD price as priceUsd or
 # price_usd; the event time is integer epoch milliseconds.
 TRADE_PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("exchange", T.StringType()),
-    T.StructField("base", T.StringType()),
-    T.StructField("quote", T.StringType()),
-    T.StructField("direction", T.StringType()),
+    *[T.StructField(name, T.VariantType()) for name in TRADE_TEXT_FIELDS],
     T.StructField("price", T.DoubleType()),
     T.StructField("volume", T.DoubleType()),
     T.StructField("timestamp", T.LongType()),
