@@ -53,6 +53,15 @@ def test_text_fields_must_be_json_text(spark):
     assert [r.base for r in preview] == [None, None, None, "a"]
 
 
+def test_trailing_text_and_invalid_utf8_are_invalid(spark):
+    payloads = ['{"base":"a","timestamp":5}x', b'{"base":"a\xff","timestamp":5}',
+                '{"base":"a","timestamp":5} \n']
+    rows = parse_trades(_messages(spark, payloads)).collect()
+    assert [r.is_valid for r in rows] == [False, False, True]
+    ticks = explode_prices(_messages(spark, ['{"a":"1"}x', b'{"a":"\xff"}', '{"b":"2"}']))
+    assert [r.base for r in ticks.collect()] == ["b"]
+
+
 def test_unknown_fields_are_ignored_and_missing_fields_null(spark):
     payload = '{"timestamp":5,"tradeId":3,"note":"x","base":"a"}'
     row = parse_trades(_messages(spark, [payload])).collect()[0]

@@ -20,6 +20,16 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def is_object_payload(value: Column) -> Column:
+    """Bytes that are valid UTF-8 and end as a JSON object does (``}`` then white space).
+
+    Spark's JSON reader stops after the first value, so text after an object would
+    otherwise go unnoticed; invalid UTF-8 is not JSON text at all.
+    """
+    text = value.cast("string")
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.lit(False))
+
+
 def parse_trade_payload(text: Column) -> Column:
     """Parse a trade payload by exact field name into a struct.
 
@@ -42,7 +52,8 @@ def parse_price_map(text: Column) -> Column:
 
 def is_json_object_text(text: Column) -> Column:
     """True when the text parses as a JSON object (any members)."""
-    return F.coalesce(parse_price_map(text).isNotNull(), F.lit(False))
+    return F.coalesce(parse_price_map(text).isNotNull() & text.rlike(r"\}\s*$"),
+                      F.lit(False))
 
 
 def finite_number(text: Column) -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickwright.functions.payload import decode_utf8, finite_number, parse_price_map
+from tickwright.functions.payload import decode_utf8, finite_number, is_object_payload, \
+    parse_price_map
 
 TICK_KEY = ["partition", "offset", "pos"]
 # Order of ticks in time: received_at, then the message key and the entry position.
@@ -19,7 +20,9 @@ def explode_prices(messages: DataFrame) -> DataFrame:
     an empty object, gives no rows.
     """
     keep = [c for c in messages.columns if c != "value"]
-    return (messages.select(*keep, parse_price_map(decode_utf8(F.col("value"))).alias("_m"))
+    parsed = F.when(is_object_payload(F.col("value")),
+                    parse_price_map(decode_utf8(F.col("value"))))
+    return (messages.select(*keep, parsed.alias("_m"))
             .select(*keep, F.posexplode("_m").alias("pos", "base", "price_text")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickwright.functions.payload import decode_utf8, parse_trade_payload
+from tickwright.functions.payload import decode_utf8, is_object_payload, parse_trade_payload
 from tickwright.functions.time import event_time
 from tickwright.schemas import CORRUPT_FIELD, TRADE_TEXT_FIELDS
 
@@ -23,8 +23,9 @@ def _flatten_payload(messages: DataFrame, keep: list[str]) -> DataFrame:
     stay above the generator, so the optimizer cannot copy the JSON parse into each filter
     condition and the payload is parsed exactly once per row.
     """
-    parsed = messages.select(*keep, parse_trade_payload(decode_utf8(F.col("value"))).alias("_p"))
-    return parsed.select(*keep, F.inline(F.array("_p")))
+    parsed = messages.select(*keep, is_object_payload(F.col("value")).alias("_whole"),
+                             parse_trade_payload(decode_utf8(F.col("value"))).alias("_p"))
+    return parsed.select(*keep, "_whole", F.inline(F.array("_p")))
 
 
 def _text_fields_are_text() -> Column:
@@ -57,7 +58,7 @@ def parse_trades(messages: DataFrame, keep_value: bool = False) -> DataFrame:
         keep_in = keep
     flat = _flatten_payload(messages.select(*keep_in), keep)
     valid = (F.col(CORRUPT_FIELD).isNull() & F.col("timestamp").isNotNull()
-             & _text_fields_are_text())
+             & _text_fields_are_text() & F.col("_whole"))
 
     def field(name):
         return F.when(valid, F.col(name))
@@ -77,7 +78,7 @@ def parse_trades_preview(messages: DataFrame) -> DataFrame:
     Unlike :func:`parse_trades` a record without event time still shows its other fields.
     """
     flat = _flatten_payload(messages.select("value"), [])
-    clean = F.col(CORRUPT_FIELD).isNull() & _text_fields_are_text()
+    clean = F.col(CORRUPT_FIELD).isNull() & _text_fields_are_text() & F.col("_whole")
 
     def field(name):
         return F.when(clean, F.col(name))
