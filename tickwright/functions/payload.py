@@ -20,14 +20,22 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_object_payload(value: Column) -> Column:
-    """Bytes that are valid UTF-8 and end as a JSON object does (``}`` then white space).
+def payload_text(value: Column) -> Column:
+    """Message bytes as text for parsing: null unless they are valid UTF-8.
+
+    Invalid UTF-8 is not JSON text, so it is never repaired before parsing; use
+    :func:`decode_utf8` for display.
+    """
+    return F.try_validate_utf8(value.cast("string"))
+
+
+def ends_as_object(text: Column) -> Column:
+    """Text that ends as a JSON object does (``}`` then white space).
 
     Spark's JSON reader stops after the first value, so text after an object would
-    otherwise go unnoticed; invalid UTF-8 is not JSON text at all.
+    otherwise go unnoticed.
     """
-    text = value.cast("string")
-    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.lit(False))
+    return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
 
 
 def parse_trade_payload(text: Column) -> Column:

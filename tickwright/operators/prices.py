@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickwright.functions.payload import decode_utf8, finite_number, is_object_payload, \
-    parse_price_map
+from tickwright.functions.payload import ends_as_object, finite_number, parse_price_map, \
+    payload_text
 
 TICK_KEY = ["partition", "offset", "pos"]
 # Order of ticks in time: received_at, then the message key and the entry position.
@@ -20,9 +20,9 @@ def explode_prices(messages: DataFrame) -> DataFrame:
     an empty object, gives no rows.
     """
     keep = [c for c in messages.columns if c != "value"]
-    parsed = F.when(is_object_payload(F.col("value")),
-                    parse_price_map(decode_utf8(F.col("value"))))
-    return (messages.select(*keep, parsed.alias("_m"))
+    text = messages.select(*keep, payload_text(F.col("value")).alias("_t"))
+    parsed = F.when(ends_as_object(F.col("_t")), parse_price_map(F.col("_t")))
+    return (text.select(*keep, parsed.alias("_m"))
             .select(*keep, F.posexplode("_m").alias("pos", "base", "price_text")))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickwright.functions.payload import decode_utf8, is_object_payload, parse_trade_payload
+from tickwright.functions.payload import decode_utf8, ends_as_object, parse_trade_payload, \
+    payload_text
 from tickwright.functions.time import event_time
 from tickwright.schemas import CORRUPT_FIELD, TRADE_TEXT_FIELDS
 
@@ -19,13 +20,17 @@ def decode_payload(messages: DataFrame) -> DataFrame:
 def _flatten_payload(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Parse each payload once and expose its fields as columns.
 
-    The parsed struct goes through a one-element ``inline``: filters on the fields then
-    stay above the generator, so the optimizer cannot copy the JSON parse into each filter
-    condition and the payload is parsed exactly once per row.
+    The payload is parsed from its text only when that text is valid UTF-8.  The parsed
+    struct goes through a one-element ``inline``: filters on the fields then stay above the
+    generator, so the optimizer cannot copy the JSON parse into each filter condition and
+    the payload is parsed exactly once per row.
     """
-    parsed = messages.select(*keep, is_object_payload(F.col("value")).alias("_whole"),
-                             parse_trade_payload(decode_utf8(F.col("value"))).alias("_p"))
-    return parsed.select(*keep, "_whole", F.inline(F.array("_p")))
+    text = messages.select(*keep, payload_text(F.col("value")).alias("_t"))
+    parsed = text.select(*keep, ends_as_object(F.col("_t")).alias("_whole"),
+                         parse_trade_payload(F.col("_t")).alias("_p"))
+    # The end-of-object flag travels inside the generated struct too, so no validity
+    # filter can be pushed below the generator (or below a spread of the raw rows).
+    return parsed.select(*keep, F.inline(F.array(F.struct("_p.*", "_whole"))))
 
 
 def _text_fields_are_text() -> Column:
