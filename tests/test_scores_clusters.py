@@ -56,3 +56,12 @@ def test_assets_with_the_same_return_shape_cluster_together(spark):
     assert {len(r.features) for r in vectors.collect()} == {48}
     got = {r.base: r.cluster for r in cluster_assets(vectors, k=2, seed=3).collect()}
     assert got["a1"] == got["a2"] and got["b1"] == got["b2"] and got["a1"] != got["b1"]
+
+
+def test_a_single_asset_forms_one_group(spark):
+    # Made-up returns for the test: one asset only.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("a1", t0 + dt.timedelta(hours=i), math.sin(i)) for i in range(30)]
+    returns = spark.createDataFrame(rows, "base string, hour_start timestamp, ret double")
+    got = cluster_assets(return_shape_vectors(returns, min_returns=10)).collect()
+    assert [(r.base, r.cluster) for r in got] == [("a1", 0)]

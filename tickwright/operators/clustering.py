@@ -34,8 +34,9 @@ def return_shape_vectors(returns: DataFrame, min_returns: int = 24) -> DataFrame
 def cluster_assets(vectors: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of the shape vectors: ``base, cluster, returns``."""
     n = vectors.count()
-    if n == 0:
-        return vectors.select("base", F.lit(None).cast("int").alias("cluster"), "returns")
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
+    if n < 2:
+        # One asset (or none) forms a single group; k-means needs at least two clusters.
+        return vectors.select("base", F.lit(0).alias("cluster"), "returns")
+    model = KMeans(k=max(2, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("base", F.col("cluster").cast("int"), "returns")
