@@ -46,3 +46,18 @@ def test_payload_schema_is_not_pruned_to_the_fields_read(spark):
     for field in ("exchange", "quote", "direction", "price", "volume", "priceUsd",
                   "price_usd", "timestamp"):
         assert f"StructField({field}," in plan
+
+
+def test_retention_over_a_date_partitioned_table_prunes_partitions(spark, scratch):
+    import os
+    from pyspark.sql import functions as F
+    from tickwright.operators.hot import apply_retention
+    target = os.path.join(scratch, "retained")
+    kept = quality.raw_message_retention(spark, data_dir("sf0.001"), hours=72, target=target)
+    table = spark.read.parquet(target)
+    as_of = table.select(F.max("received_at")).first()[0]
+    again = apply_retention(table, "received_at", F.lit(as_of), 24, partition_col="received_date")
+    plan = _plan(again)
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(received_date" in scan
+    assert again.count() < kept.count()
