@@ -93,3 +93,23 @@ def test_usable_ticks_drop_non_numbers(spark):
     df = _messages(spark, ['{"a":"NaN","b":"n/a","c":"","d":"1.5","e":"Infinity","f":"2e3"}'])
     got = {r.base: r.price for r in usable_ticks(price_ticks(df)).collect()}
     assert got == {"d": 1.5, "f": 2000.0}
+
+
+def test_feed_selection_accepts_a_list_universe(spark):
+    from tickwright.operators.prices import select_feed
+    df = _messages(spark, ['{"a":"1","B":"2","b":"3"}'])
+    got = sorted(r.base for r in select_feed(price_ticks(df), ["b", "c"]).collect())
+    assert got == ["b"]
+
+
+def test_published_topic_holds_only_the_unchanged_payload(spark, scratch):
+    import os
+    from compare import data_dir
+    from tickwright.plans import quality
+    from tickwright.sinks.tables import TableSink
+    from tickwright.sources import tables
+    root = data_dir("sf0.001")
+    out = quality.feed_publish(spark, root, sink=TableSink(os.path.join(scratch, "topic")))
+    assert out.columns == ["value"]
+    raw = {bytes(r.value) for r in tables.trade_messages(spark, root).collect() if r.value}
+    assert all(bytes(r.value) in raw for r in out.collect())
