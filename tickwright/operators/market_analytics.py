@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tickwright.operators.graph import component_labels
 from tickwright.operators.trades import select_asset
 
 
@@ -134,29 +135,14 @@ def pair_edges(rows: DataFrame) -> DataFrame:
     return both.unionByName(selves).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    Iterative min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes (at most the graph's diameter rounds).
-    Each round is one join and one aggregation.  The edges and every round's labels are
-    checkpointed to the session's checkpoint folder, so a round never recomputes the
-    snapshot parsing behind the edges and a lost executor costs one round at most.
+    Nodes without an edge to another node are components of their own.
     """
-    links = edges.where(F.col("src") != F.col("dst")).checkpoint()
     nodes = edges.select(F.col("src").alias("node")).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offers = links.join(labels, links["src"] == labels["node"]) \
-            .select(links["dst"].alias("node"), labels["label"])
-        updated = (labels.unionByName(offers).groupBy("node")
-                   .agg(F.min("label").alias("label")).checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    return (nodes.join(component_labels(edges), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("label")))
 
 
 def component_table(labels: DataFrame) -> DataFrame:

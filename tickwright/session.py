@@ -11,6 +11,7 @@ test) does :func:`work_root` create a local folder and record it in the session.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -52,6 +53,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not root:
+        if not re.match(r"local(\[[^,\]]*(,[^\]]*)?\])?$", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickwright-")
         spark.conf.set(WORK_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
