@@ -7,8 +7,10 @@ partition holds the same features in both sets.  Each set is filed under the sig
 partitions, or of subsets of them, and only sets that share a signature are compared.
 
 Equal sets are one set from the start.  Within a signature the sets are first compared with one
-pivot; after the groups found that way are known, only sets of different groups are still
-compared.  A group of many near copies thus costs a number of comparisons near its size.
+pivot.  After the groups found that way are known, only sets of different groups are still
+compared, first each with its most promising partner.  Parity sketches, which never show more
+differences than there are, drop most pairs before any text is read.  A group of many near copies
+thus costs a number of comparisons near its size.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ BAND_RATIO = 1.35
 ENUMERATED = 4
 #: One text of so many is searched for features that many texts share.
 SAMPLED_TEXTS = 16
+#: Bits of a set's parity sketch, and pairs of sketches that are compared at once.
+SKETCH_BITS, SKETCH_PAIRS = 1024, 200_000
 #: Divisions of the domain that are tried when too many partitions of a set are empty.
 DIVISIONS = 6
 
@@ -117,6 +121,15 @@ def set_key(features: np.ndarray) -> np.uint64:
     return mix(np.array([mix(features).sum() + np.uint64(len(features))], np.uint64))[0]
 
 
+def parity_sketch(features: np.ndarray) -> bytes:
+    """``SKETCH_BITS`` bits, each the parity of the number of features that fall on it.
+
+    Two sketches differ in no more bits than their sets differ in features.
+    """
+    spots = np.bincount((features % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((spots & 1).astype(bool)).tobytes()
+
+
 def _sets(texts: list, words: int) -> Iterator[tuple[bytes, np.ndarray]]:
     for group in grouped(texts):
         hashes, bounds = hashed_words(group)
@@ -130,22 +143,23 @@ def _long(values) -> pa.Array:
 
 
 def _keyed_sets(documents: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
-    """``id``, ``n_shingles`` and ``key`` (null without words) of every row."""
+    """``id``, ``n_shingles``, ``key`` (null without words) and ``sketch`` of every row."""
     rows = documents.select(F.col(id_column).alias("id"),
                             F.col(text_column).cast("binary").alias("text"))
 
     def measure(batches):
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, sketches = [], [], []
             for _, features in _sets(batch.column("text").to_pylist(), words):
                 sizes.append(len(features))
                 keys.append(int(set_key(features).view(np.int64)) if len(features) else None)
+                sketches.append(parity_sketch(features))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                ["id", "n_shingles", "key"])
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(sketches, pa.binary())], ["id", "n_shingles", "key", "sketch"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(measure, f"id {kind}, n_shingles long, key long")
+    return rows.mapInArrow(measure, f"id {kind}, n_shingles long, key long, sketch binary")
 
 
 def _common_features(documents: DataFrame, text_column: str, words: int) -> np.ndarray:
@@ -240,6 +254,75 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return pairs.join(first, "a").join(second, "b").mapInArrow(verify, "a long, b long")
 
 
+def _promising(keys: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray,
+               percent: int, every: bool) -> Iterator[np.ndarray]:
+    """Pairs of keys under one signature that are in different groups and may be similar.
+
+    Without ``every``, only the pair with the most similar sketches for each key.  The smallest key
+    is the pivot, with which all others have been compared.
+    """
+    rest = np.flatnonzero(keys != keys.min())
+    keys, groups, sizes, sketches = keys[rest], groups[rest], sizes[rest], sketches[rest]
+    step = max(1, SKETCH_PAIRS // max(len(keys), 1))
+    for start in range(0, len(keys), step):
+        part = slice(start, start + step)
+        apart = np.bitwise_count(sketches[part, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
+        allowed = (sizes[part, None] + sizes[None]) * (100 - percent) // (100 + percent)
+        may = (apart <= allowed) & (groups[part, None] != groups[None])
+        if every:
+            a, b = np.nonzero(may & (groups[part, None] < groups[None]))
+        else:
+            a = np.flatnonzero(may.any(axis=1))
+            b = np.where(may, apart, SKETCH_BITS + 1)[a].argmin(axis=1)
+        yield np.sort(np.stack([keys[part][a], keys[b]]), axis=0)
+
+
+def _untested(filed: DataFrame, sketches: DataFrame, links: DataFrame, percent: int,
+              every: bool) -> DataFrame:
+    """``a``, ``b`` pairs that share a signature, are not yet in one group and may be similar."""
+    groups = component_labels(links, "a", "b")
+    by_signature = Window.partitionBy("signature")
+    placed = (filed.join(groups, filed["key"] == groups["node"], "left")
+              .select("signature", "key", F.coalesce("component", "key").alias("group"))
+              .withColumns({"low": F.min("group").over(by_signature),
+                            "high": F.max("group").over(by_signature),
+                            "sets": F.count("key").over(by_signature)})
+              .where((F.col("low") != F.col("high")) & (F.col("sets") > 2)))
+    rows = (placed.join(sketches, "key").select("signature", "key", "group", "size", "sketch")
+            .repartition("signature").sortWithinPartitions("signature"))
+
+    def choose(batches):
+        def answer(parts):
+            table = pa.Table.from_batches(parts).combine_chunks()
+            signature, keys, groups, sizes = (table[c].to_numpy() for c in table.schema.names[:4])
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64)
+            sketches = sketches.reshape(len(keys), -1)
+            edges = np.flatnonzero(np.diff(signature)) + 1
+            found = [pairs for a, b in zip([0, *edges], [*edges, len(keys)])
+                     for pairs in _promising(keys[a:b], groups[a:b], sizes[a:b], sketches[a:b], percent, every)]
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+        held: list = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # Rows of the last signature may go on in the next batch.
+            signature = batch.column("signature").to_numpy()
+            cut = int(np.searchsorted(signature, signature[-1]))
+            if held and signature[0] != held[-1].column("signature")[-1].as_py():
+                yield answer(held)
+                held = []
+            if cut:
+                yield answer([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield answer(held)
+
+    return rows.mapInArrow(choose, "a long, b long").distinct()
+
+
 def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
@@ -265,19 +348,13 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = stored(_texts_of(documents, text_column, words, ends), "compared-texts")
     links = stored(_linked(pairs, texts, words, percent), "links")
 
-    # Sets that a signature holds together but the pivots did not join are compared directly.
-    groups = component_labels(links, "a", "b")
-    placed = (filed.select("signature", "key").join(groups, filed["key"] == groups["node"], "left")
-              .select("signature", "key", F.coalesce("component", "key").alias("group")))
-    apart = (placed.withColumn("low", F.min("group").over(by_signature))
-             .withColumn("high", F.max("group").over(by_signature))
-             .where(F.col("low") != F.col("high")))
-    left = apart.select("signature", F.col("key").alias("a"), F.col("group").alias("group_a"))
-    right = apart.select("signature", F.col("key").alias("b"), F.col("group").alias("group_b"))
-    rest = (left.join(right, "signature").where(F.col("group_a") < F.col("group_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(_linked(rest, texts, words, percent))
+    sketches = (known.where("key is not null").groupBy("key")
+                .agg(F.max("n_shingles").alias("size"), F.max("sketch").alias("sketch")))
+    for every in (False, False, True):
+        more = _untested(filed, sketches, links, percent, every).join(pairs, ["a", "b"], "left_anti")
+        more = stored(more, "sketched-pairs")
+        links = stored(links.unionByName(_linked(more, texts, words, percent)), "links")
+        pairs = pairs.unionByName(more)
 
     groups = component_labels(links, "a", "b")
     labelled = (known.join(groups, known["key"] == groups["node"], "left")
