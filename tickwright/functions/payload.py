@@ -8,7 +8,7 @@ from tickwright.schemas import CORRUPT_FIELD, PRICE_PAYLOAD_SCHEMA, TRADE_PAYLOA
 
 # Strict JSON reading: quoted numbers and NaN/Infinity literals are not numbers.
 _STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
-                "allowNonNumericNumbers": "false"}
+                "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional
 # exponent.  NaN, Infinity and words such as n/a do not match.
@@ -29,13 +29,14 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def ends_as_object(text: Column) -> Column:
-    """Text that ends as a JSON object does (``}`` then white space).
+def is_one_object(text: Column) -> Column:
+    """True for exactly one JSON object, with nothing but white space around it.
 
-    Spark's JSON reader stops after the first value, so text after an object would
-    otherwise go unnoticed.
+    Spark's JSON reader stops after the first value.  Read as the only element of an array, text
+    after the object does not go unnoticed.
     """
-    return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"(?s)^\s*\{\s*[\"}](.*\})?\s*$") & alone, F.lit(False))
 
 
 def parse_trade_payload(text: Column) -> Column:
@@ -55,13 +56,13 @@ def parse_price_map(text: Column) -> Column:
     JSON null as null.  A key repeated in one object stays repeated, in text order.  Text
     that is not a JSON object gives null.
     """
-    return F.from_json(text, PRICE_PAYLOAD_SCHEMA)
+    return F.from_json(F.when(is_one_object(text), text), PRICE_PAYLOAD_SCHEMA,
+                       {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
 def is_json_object_text(text: Column) -> Column:
     """True when the text parses as a JSON object (any members)."""
-    return F.coalesce(parse_price_map(text).isNotNull() & text.rlike(r"\}\s*$"),
-                      F.lit(False))
+    return parse_price_map(text).isNotNull()
 
 
 def finite_number(text: Column) -> Column:

@@ -20,8 +20,11 @@ def width_seconds(width: str | int) -> int:
 
 
 def event_time(ms: Column, as_text: bool = False) -> Column:
-    """Epoch milliseconds as a timestamp; with ``as_text`` whole-second text."""
-    ts = F.timestamp_millis(ms)
+    """Epoch milliseconds as a timestamp; with ``as_text`` whole-second text.
+
+    Times outside the years 1 to 9999 are null.
+    """
+    ts = F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss") if as_text else ts
 
 

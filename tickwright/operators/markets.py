@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tickwright.functions.ids import keyed_uuid, random_uuid
-from tickwright.functions.payload import DECIMAL_PATTERN, _STRICT_JSON
+from tickwright.functions.payload import DECIMAL_PATTERN, _STRICT_JSON, is_one_object
 from tickwright.functions.time import snapshot_key
 from tickwright.schemas import CORRUPT_FIELD, MARKET_FIELDS, MARKET_MEASURE_FIELDS, \
     MARKET_RESPONSE_MEMBERS, MARKET_RESPONSE_SCHEMA, MARKET_TEXT_FIELDS
 from tickwright.sources.snapshots import SNAPSHOT_TEXT_DDL, snapshot_day_of_file
 
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                "escape": '"'}
 
 
 # ---------------------------------------------------------------- responses
@@ -34,7 +35,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     distinct = responses.dropDuplicates()
     parsed = F.from_json(F.col("body"), MARKET_RESPONSE_SCHEMA, _STRICT_JSON)
     p = F.col("_p")
-    has_data = p.isNotNull() & p[CORRUPT_FIELD].isNull() & p["data"].isNotNull()
+    has_data = p.isNotNull() & p[CORRUPT_FIELD].isNull() & p["data"].isNotNull() & is_one_object(F.col("body"))
     return (distinct.withColumn("_p", parsed)
             .withColumn("ok", F.coalesce((F.col("status") == 200) & has_data, F.lit(False)))
             .withColumn("data", F.when(F.col("ok"), p["data"]))

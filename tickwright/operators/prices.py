@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickwright.functions.payload import ends_as_object, finite_number, parse_price_map, \
+from tickwright.functions.payload import is_one_object, finite_number, parse_price_map, \
     payload_text
 
 TICK_KEY = ["partition", "offset", "pos"]
@@ -21,7 +21,7 @@ def explode_prices(messages: DataFrame) -> DataFrame:
     """
     keep = [c for c in messages.columns if c != "value"]
     text = messages.select(*keep, payload_text(F.col("value")).alias("_t"))
-    parsed = F.when(ends_as_object(F.col("_t")), parse_price_map(F.col("_t")))
+    parsed = F.when(is_one_object(F.col("_t")), parse_price_map(F.col("_t")))
     return (text.select(*keep, parsed.alias("_m"))
             .select(*keep, F.posexplode("_m").alias("pos", "base", "price_text")))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickwright.functions.payload import decode_utf8, ends_as_object, parse_trade_payload, \
+from tickwright.functions.payload import decode_utf8, is_one_object, parse_trade_payload, \
     payload_text
 from tickwright.functions.time import event_time
 from tickwright.schemas import CORRUPT_FIELD, TRADE_TEXT_FIELDS
@@ -26,7 +26,7 @@ def _flatten_payload(messages: DataFrame, keep: list[str]) -> DataFrame:
     the payload is parsed exactly once per row.
     """
     text = messages.select(*keep, payload_text(F.col("value")).alias("_t"))
-    parsed = text.select(*keep, ends_as_object(F.col("_t")).alias("_whole"),
+    parsed = text.select(*keep, is_one_object(F.col("_t")).alias("_whole"),
                          parse_trade_payload(F.col("_t")).alias("_p"))
     # The end-of-object flag travels inside the generated struct too, so no validity
     # filter can be pushed below the generator (or below a spread of the raw rows).

@@ -92,6 +92,7 @@ def write_snapshot_csv(df: DataFrame, root: str, key: str) -> str:
     """Write rows as the UTF-8, headered CSV snapshot folder ``<root>/<key>``, replacing it."""
     target = os.path.join(root, key)
     (df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8")
+     .option("escape", '"')
      .csv(target))
     return target
 

@@ -42,6 +42,7 @@ def read_market_snapshot(spark: SparkSession, root: str, day_text: str) -> DataF
     return (spark.read.schema(SNAPSHOT_TEXT_SCHEMA)
             .option("header", "true")
             .option("mode", "PERMISSIVE")
+            .option("escape", '"')
             .option("columnNameOfCorruptRecord", CORRUPT_FIELD)
             .option("enforceSchema", "true")
             .option("recursiveFileLookup", "true")
