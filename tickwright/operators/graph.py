@@ -7,37 +7,35 @@ from pyspark.sql import DataFrame, functions as F
 from tickwright.operators.sequence import materialize
 
 
-def _with_smallest(links: DataFrame) -> DataFrame:
-    """Each (node, near) row with ``low``: the smallest neighbour of its node.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node around it.
 
-    The minimum is pre-aggregated before the shuffle and joined back, so adaptive execution
-    can split the rows of a node with very many neighbours over several tasks.
+    Like the next step, it expects every edge to lead from the larger to the smaller node.  The
+    minimum is pre-aggregated before the shuffle and joined back, so adaptive execution can split
+    the rows of a node with very many neighbours over several tasks.
     """
-    low = links.groupBy("node").agg(F.min("near").alias("low"))
-    return links.join(low, "node")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the smallest node around it."""
-    both = edges.unionByName(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
-    return (_with_smallest(both).where(F.col("near") > F.col("node"))
-            .select(F.col("near").alias("node"), F.least("low", "node").alias("near")))
+    ends = F.array(F.struct(F.col("node").alias("at"), F.col("near").alias("low")),
+                   F.struct(F.col("near").alias("at"), F.col("near").alias("low")))
+    low = edges.select(F.inline(ends)).groupBy("at").agg(F.min("low").alias("low"))
+    return edges.join(low, edges["near"] == low["at"]).select("node", F.col("low").alias("near"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them.
-
-    Expects every edge to lead from the larger to the smaller node.
-    """
-    known = _with_smallest(edges)
-    moved = known.where(F.col("near") != F.col("low")).select(F.col("near").alias("node"),
-                                                              F.col("low").alias("near"))
-    return moved.unionByName(known.select("node", F.col("low").alias("near"))).distinct()
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    low = edges.groupBy("node").agg(F.min("near").alias("low"))
+    # The row of the smallest neighbour stands for the node itself.
+    moved = F.when(F.col("near") == F.col("low"), F.col("node")).otherwise(F.col("near"))
+    return (edges.join(low, "node").select(moved.alias("node"), F.col("low").alias("near"))
+            .distinct())
 
 
-def _state(edges: DataFrame) -> tuple:
-    mark = F.xxhash64("node", "near").cast("decimal(20,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mark)).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other edge."""
+    ends = F.array(F.struct(F.col("node").alias("at"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                   F.struct(F.col("near").alias("at"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    counted = (edges.select(F.inline(ends)).groupBy("at")
+               .agg(F.sum("up").alias("up"), F.max("down").alias("down")))
+    return counted.where("up > 0 and up + down > 1").isEmpty()
 
 
 def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -51,11 +49,7 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     a, b = F.col(src), F.col(dst)
     links = materialize(edges.where(a != b).select(F.greatest(a, b).alias("node"),
                                                    F.least(a, b).alias("near")).distinct())
-    state = _state(links)
-    while True:
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-        previous, state = state, _state(links)
-        if state == previous:
-            break
     roots = links.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
     return links.select("node", F.col("near").alias("component")).unionByName(roots)
