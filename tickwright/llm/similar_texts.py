@@ -277,10 +277,9 @@ def _promising(keys: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches
         yield np.sort(np.stack([keys[part][a], keys[b]]), axis=0)
 
 
-def _untested(filed: DataFrame, sketches: DataFrame, links: DataFrame, percent: int,
+def _untested(filed: DataFrame, sketches: DataFrame, groups: DataFrame, percent: int,
               every: bool) -> DataFrame:
     """``a``, ``b`` pairs that share a signature, are not yet in one group and may be similar."""
-    groups = component_labels(links, "a", "b")
     by_signature = Window.partitionBy("signature")
     placed = (filed.join(groups, filed["key"] == groups["node"], "left")
               .select("signature", "key", F.coalesce("component", "key").alias("group"))
@@ -346,17 +345,19 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
     pairs = stored(pairs, "pivot-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = stored(_texts_of(documents, text_column, words, ends), "compared-texts")
-    links = stored(_linked(pairs, texts, words, percent), "links")
+    groups = component_labels(stored(_linked(pairs, texts, words, percent), "links"), "a", "b")
 
     sketches = (known.where("key is not null").groupBy("key")
                 .agg(F.max("n_shingles").alias("size"), F.max("sketch").alias("sketch")))
     for every in (False, False, True):
-        more = _untested(filed, sketches, links, percent, every).join(pairs, ["a", "b"], "left_anti")
+        more = _untested(filed, sketches, groups, percent, every).join(pairs, ["a", "b"], "left_anti")
         more = stored(more, "sketched-pairs")
-        links = stored(links.unionByName(_linked(more, texts, words, percent)), "links")
+        # The groups so far stand for all earlier links.
+        links = (groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                 .unionByName(_linked(more, texts, words, percent)))
+        groups = component_labels(links, "a", "b")
         pairs = pairs.unionByName(more)
 
-    groups = component_labels(links, "a", "b")
     labelled = (known.join(groups, known["key"] == groups["node"], "left")
                 .select("id", "n_shingles", F.coalesce("component", "key").alias("group")))
     smallest = (labelled.where(F.col("group").isNotNull()).groupBy("group")
