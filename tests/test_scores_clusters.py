@@ -52,7 +52,7 @@ def test_assets_with_the_same_return_shape_cluster_together(spark):
     for base, scale in (("a1", 1.0), ("a2", 3.0), ("b1", -1.0), ("b2", -2.0)):
         rows += [(base, t0 + dt.timedelta(hours=i), scale * x) for i, x in enumerate(shape)]
     returns = spark.createDataFrame(rows, "base string, hour_start timestamp, ret double")
-    vectors = return_shape_vectors(returns, min_returns=10)
+    vectors = return_shape_vectors(returns)
     assert {len(r.features) for r in vectors.collect()} == {48}
     got = {r.base: r.cluster for r in cluster_assets(vectors, k=2, seed=3).collect()}
     assert got["a1"] == got["a2"] and got["b1"] == got["b2"] and got["a1"] != got["b1"]
@@ -63,5 +63,16 @@ def test_a_single_asset_forms_one_group(spark):
     t0 = dt.datetime(2024, 1, 1)
     rows = [("a1", t0 + dt.timedelta(hours=i), math.sin(i)) for i in range(30)]
     returns = spark.createDataFrame(rows, "base string, hour_start timestamp, ret double")
-    got = cluster_assets(return_shape_vectors(returns, min_returns=10)).collect()
+    got = cluster_assets(return_shape_vectors(returns)).collect()
     assert [(r.base, r.cluster) for r in got] == [("a1", 0)]
+
+
+def test_flat_and_new_assets_are_clustered_too(spark):
+    # Made-up returns: one asset moves, one never does, one has a single hour.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("moves", t0 + dt.timedelta(hours=i), math.sin(i)) for i in range(30)]
+    rows += [("flat", t0 + dt.timedelta(hours=i), 0.0) for i in range(30)] + [("new", t0, 0.5)]
+    returns = spark.createDataFrame(rows, "base string, hour_start timestamp, ret double")
+    got = {r.base: r.cluster for r in cluster_assets(return_shape_vectors(returns), k=2).collect()}
+    assert set(got) == {"moves", "flat", "new"}
+    assert got["flat"] == got["new"] != got["moves"]

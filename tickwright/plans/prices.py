@@ -129,9 +129,8 @@ def price_vs_snapshot_price(spark: SparkSession, root: str) -> DataFrame:
                       .alias("deviation_pct"))
 
 
-def asset_return_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7,
-                          min_returns: int = 24) -> DataFrame:
+def asset_return_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Group assets whose hourly return series have a similar shape (k-means)."""
     from tickwright.operators.clustering import cluster_assets, return_shape_vectors
     returns = pa.hourly_returns(usable_ticks(_ticks(spark, root)))
-    return cluster_assets(return_shape_vectors(returns, min_returns), k, seed)
+    return cluster_assets(return_shape_vectors(returns), k, seed)
