@@ -11,7 +11,7 @@ from conftest import MESSAGE_DDL, message_rows
 from tickwright.operators.prices import explode_prices, price_ticks, usable_ticks
 from tickwright.operators.trades import parse_trades, parse_trades_preview, valid_trades
 
-GOOD = ('{"exchange":"binance","base":"bitcoin","quote":"tether","direction":"buy",'
+GOOD = ('{"exchange":"kopex","base":"bitcoin","quote":"tether","direction":"buy",'
         '"price":42000.5,"volume":0.25,"timestamp":1704067200123,"priceUsd":42001.0}')
 
 

@@ -64,3 +64,11 @@ def test_wrong_width_folder_is_rejected(spark, scratch):
         markets.load_snapshot_folder(spark, os.path.join(scratch, "snap"), "2024-01-02",
                                      os.path.join(scratch, "history"))
     assert not os.path.exists(os.path.join(scratch, "history"))
+
+
+def test_a_request_without_a_response_has_no_status(spark, tmp_path):
+    from tickwright.sources.fetch import http_fetch
+    assert http_fetch((tmp_path / "missing").as_uri()) == (None, None)
+    assets = spark.createDataFrame([("a",), ("b",)], "asset_id string")
+    got = fetch_market_responses(assets, "{asset}", lambda url: (200, "{}") if url == "a" else (None, None))
+    assert {(r.asset, r.status, r.body) for r in got.collect()} == {("a", 200, "{}"), ("b", None, None)}

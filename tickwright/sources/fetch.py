@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 RESPONSE_DDL = "asset string, status int, body string, fetched_at timestamp"
 
 
-def http_fetch(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
-    """GET ``url``; returns the status and the UTF-8 body (None when there is none)."""
+def http_fetch(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
+    """GET ``url``; returns the status and the UTF-8 body, each None when there is none."""
     import urllib.error
     import urllib.request
     try:
@@ -29,14 +29,16 @@ def http_fetch(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
         body = error.read().decode("utf-8", errors="replace") if error.fp else None
         return error.code, body or None
     except OSError:
-        return 503, None
+        return None, None
 
 
 def fetch_market_responses(assets: DataFrame, url_template: str,
-                           fetch: Callable[[str], tuple[int, str | None]] | None = None,
+                           fetch: Callable[[str], tuple[int | None, str | None]] | None = None,
                            concurrency: int = 4, asset_col: str = "asset_id") -> DataFrame:
     """One ``(asset, status, body, fetched_at)`` row per asset, fetched on the executors.
 
+    The status is null when no response arrived.
+
     ``url_template`` holds ``{asset}``, for example ``https://host/v2/assets/{asset}/markets``.
     """
     get = fetch or http_fetch
@@ -46,9 +48,10 @@ def fetch_market_responses(assets: DataFrame, url_template: str,
             rows = []
             for asset in pdf[asset_col]:
                 status, body = get(url_template.format(asset=asset))
-                rows.append((asset, int(status), body,
+                rows.append((asset, status, body,
                              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            yield pd.DataFrame(rows, columns=["asset", "status", "body", "fetched_at"])
+            yield (pd.DataFrame(rows, columns=["asset", "status", "body", "fetched_at"])
+                   .astype({"status": "Int32"}))
 
     return (assets.select(F.col(asset_col)).repartition(concurrency)
             .mapInPandas(run, RESPONSE_DDL))
