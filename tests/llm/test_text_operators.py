@@ -109,11 +109,41 @@ def test_leaks_are_found_with_replaced_words(spark):
                                       "item_id long, text string")
     got = decontamination.benchmark_leaks(_documents(spark, texts), benchmark).collect()
     assert sorted((r.doc_id - len(ODD), r.item_id, r.matched_words) for r in got) == [
-        (0, 0, 9), (1, 1, 20), (2, 2, 40), (3, 2, 38)]
-    assert {r.first_word for r in got} == {30}
+        (ODD.index("one two") - len(ODD), 9, 2), (0, 0, 9), (1, 1, 20), (2, 2, 40), (3, 2, 38)]
+    assert {(r.item_id == 9, r.first_word) for r in got} == {(True, 0), (False, 30)}
     assert decontamination.benchmark_leaks(_documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_leaks_of_short_items_and_with_every_fourth_word_replaced(spark):
+    rng = random.Random(10)
+    items = [_words(rng, n, 5000) for n in (1, 3, 8, 9, 24)]
+    every_fourth = [f"n{i}" if i % 4 == 3 else w for i, w in enumerate(items[4])]
+    one_replaced = [*items[3][:3], "other", *items[3][4:]]
+    found = [items[0] * 3, items[1], items[2], one_replaced, every_fourth]
+    texts = [" ".join(_words(rng, 30, 4) + x + _words(rng, 30, 4)) for x in (*found, items[2][:7])]
+    texts += [" ".join(items[1][:2]), items[1][2]]  # the item's words, but in two documents
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = decontamination.benchmark_leaks(_documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched_words) for r in got) == [
+        (0, 0, 1), (1, 1, 3), (2, 2, 8), (3, 3, 8), (4, 4, 18)]
+
+
+def test_every_accepted_overlap_shares_a_seed():
+    import numpy as np
+    rng = np.random.default_rng(4)
+    accepted = 0
+    for size in [*range(1, 26), 40] * 60:
+        item = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        replaced = rng.random(size) < rng.choice([0.1, 0.2, 0.3])
+        copy = np.where(replaced, item + np.uint64(1), item)
+        if decontamination.overlap(copy, item, 0)[0] >= decontamination.words_needed(size):
+            accepted += 1
+            masks = decontamination.item_masks(size)
+            (a, at, _), (b, _, _) = (decontamination.spaced_seeds(x, masks) for x in (item, copy))
+            assert (a == b).any(), (size, replaced)
+    assert accepted > 500
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     sounds = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "el", "ö"], "cc": ["ción", "ez", "lla", "os"]}
