@@ -158,6 +158,35 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.detect_language(documents, empty).collect()} == {"und"}
 
 
+def test_languages_with_only_long_or_only_short_texts(spark):
+    rng = random.Random(13)
+    sounds = {"long": (["ka", "to", "mi", "re"], 1500), "short": (["sch", "ung", "el", "ö"], 2),
+              "usual": (["ción", "ez", "lla", "os"], 40), "once": (["qua", "xi", "vw"], 1)}
+
+    def text(lang, words):
+        return " ".join("".join(rng.choices(sounds[lang][0], k=3)) for _ in range(words))
+
+    rows = [(i, lang, text(lang, sounds[lang][1])) for i, lang in enumerate(["long", "short", "usual"] * 60)]
+    rows += [(500, "once", text("once", 1))]
+    asked = [(1000 + i, lang, text(lang, 40)) for i, lang in enumerate(["long", "short", "usual"] * 10)]
+    documents = spark.createDataFrame(rows + asked, "doc_id long, lang string, text string")
+    model = language.train_languages(documents, F.when(F.col("doc_id") < 1000, F.col("lang")))
+    assert sorted(model.languages) == ["long", "once", "short", "usual"]
+    got = language.detect_language(documents.where("doc_id >= 1000"), model).collect()
+    assert len(got) == 30 and all(r.lang_pred == r.lang for r in got)
+
+
+def test_many_languages_and_scripts_are_told_apart():
+    rng = random.Random(14)
+    texts = {}
+    for i in range(230):
+        letters = [chr(0x100 + 37 * i + k) for k in range(12)]
+        texts[f"l{i}"] = " ".join("".join(rng.choices(letters, k=4)) for _ in range(60))
+    model = language.fit_languages({k: v.encode() for k, v in texts.items()})
+    needed = model.phrases([t[100:200].encode() for t in texts.values()])
+    assert needed.argmin(axis=1).tolist() == list(range(230))
+
+
 def test_toxicity_learns_words_outside_the_lexicons(spark):
     rng = random.Random(4)
     rows = []

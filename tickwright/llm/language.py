@@ -15,13 +15,23 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickwright.llm.hashing import grouped
 
-#: Bytes of labelled text per language that the automata are built from, and the longest text used.
+#: Bytes of labelled text per language that its automaton is built from, and the most of one text.
 FIT_BYTES, FIT_TEXT_BYTES = 24_000, 4_000
-#: Most languages that are told apart: those with the most labelled documents.
-MOST_LANGUAGES = 200
+#: So many times the bytes are drawn, so that chance leaves no language short of text.
+SPARE = 4
 #: Texts are parsed in pieces of this many bytes; a phrase ends with its piece.
 PIECE = 512
-_PAD, _ENDS = 63, 1 << 30
+#: A phrase is named by its place in the language's text and its length; bits for the length.
+LENGTH_BITS = 4
+_PAD, _ENDS = 256, 1 << 30
+#: ASCII letters in lower case, other ASCII as 0; bytes of other scripts stay.
+_LETTERS = np.array([b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 0 for b in range(256)])
+
+
+def _letters(text: bytes) -> np.ndarray:
+    """The letters of a text, with one 0 for all that lies between two words."""
+    codes = _LETTERS[np.frombuffer(text, np.uint8)]
+    return codes[(codes != 0) | (np.roll(codes, 1) != 0)] if len(codes) else codes
 
 
 def _automaton(data: bytes) -> list[dict[int, int]]:
@@ -55,23 +65,22 @@ def _automaton(data: bytes) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One table with the automata of all languages.
+    """The automata of all languages, each over the bytes that occur in its own text.
 
-    ``table[state, symbol]`` is the next state, plus ``_ENDS`` where a phrase ends before the symbol.
+    ``symbols[i]`` has the column of every byte in ``tables[i]``.  An entry there is where the next
+    state's row begins, plus ``_ENDS`` where a phrase ends before the byte.
     """
 
     languages: list[str]
-    symbols: np.ndarray
-    table: np.ndarray
-    roots: np.ndarray
+    symbols: list[np.ndarray]
+    tables: list[np.ndarray]
     cost: np.ndarray
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
         """Phrases per byte of each text in each language, times the bits that name a phrase."""
         pieces, owner = [], []
         for number, text in enumerate(texts):
-            codes = self.symbols[np.frombuffer(text, np.uint8)]
-            codes = codes[(codes != 0) | (np.roll(codes, 1) != 0)] if len(codes) else codes
+            codes = _letters(text)
             count = max(1, -(-len(codes) // PIECE))
             padded = np.full(count * PIECE, _PAD, np.int64)
             padded[:len(codes)] = codes
@@ -79,69 +88,66 @@ class LanguageModel:
             owner.append(np.full(count, number))
         steps = np.ascontiguousarray(np.concatenate(pieces).T)
         owner = np.concatenate(owner)
-        state = np.repeat(self.roots[:, None], len(owner), axis=1)
-        ended = np.ones_like(state)
-        flat = self.table.ravel()
-        for codes in steps:
-            state = flat[state * (_PAD + 1) + codes]
-            ended += state >= _ENDS
-            state &= _ENDS - 1
-        totals = np.stack([np.bincount(owner, row, len(texts)) for row in ended], axis=1)
+        totals = np.empty((len(texts), len(self.languages)))
+        for number, (symbols, table) in enumerate(zip(self.symbols, self.tables)):
+            state = np.zeros(len(owner), np.int64)
+            ended = np.ones(len(owner), np.int64)
+            for codes in steps:
+                state = table[state + symbols[codes]]
+                ended += state >= _ENDS
+                state &= _ENDS - 1
+            totals[:, number] = np.bincount(owner, ended, len(texts))
         sizes = np.bincount(owner, (steps != _PAD).sum(axis=0), len(texts))
         return totals * self.cost / np.maximum(sizes, 1)[:, None]
 
 
 def fit_languages(texts: dict[str, bytes]) -> LanguageModel:
     """Build the automata; ASCII letters count in lower case, all that is no letter as a space."""
-    joined = np.frombuffer(b"".join(texts.values()).lower(), np.uint8)
-    counts = np.bincount(joined, minlength=256)
-    letters = [b for b in np.argsort(-counts, kind="stable")
-               if counts[b] and (b >= 128 or chr(b).isalpha())][:_PAD - 2]
-    symbols = np.full(256, _PAD - 1, np.int64)  # letters that no language uses
-    symbols[:128] = [_PAD - 1 if chr(b).isalpha() else 0 for b in range(128)]
-    symbols[letters] = np.arange(1, len(letters) + 1)
-    symbols[65:91] = symbols[97:123]
-    tables, roots, first = [], [], 0
+    all_symbols, tables = [], []
     for text in texts.values():
-        codes = symbols[np.frombuffer(text, np.uint8)]
-        moves = _automaton(codes[(codes != 0) | (np.roll(codes, 1) != 0)].tolist())
-        start = np.full(_PAD + 1, first, np.int64)
+        data = _letters(text)
+        used = np.unique(data)
+        width = len(used) + 2
+        symbols = np.full(_PAD + 1, len(used))  # letters that the text lacks
+        symbols[used], symbols[_PAD] = np.arange(len(used)), width - 1
+        moves = _automaton(symbols[data].tolist())
+        start = np.zeros(width, np.int32)
         for symbol, target in moves[0].items():
-            start[symbol] = first + target
+            start[symbol] = target * width
         table = np.tile(start + _ENDS, (len(moves), 1))
         for state, out in enumerate(moves):
             for symbol, target in out.items():
-                table[state, symbol] = first + target
-        table[:, _PAD] = first + np.arange(len(moves))
-        tables.append(table)
-        roots.append(first)
-        first += len(moves)
-    cost = np.log2([max(len(t), 2) for t in texts.values()])
-    return LanguageModel(list(texts), symbols, np.concatenate(tables).astype(np.int32),
-                         np.array(roots, np.int32), cost)
+                table[state, symbol] = target * width
+        table[:, -1] = np.arange(len(moves)) * width
+        all_symbols.append(symbols)
+        tables.append(table.astype(np.int32).ravel())
+    cost = np.log2([max(len(t), 2) for t in texts.values()]) + LENGTH_BITS
+    return LanguageModel(list(texts), all_symbols, tables, cost)
 
 
 def train_languages(documents: DataFrame, language: Column, id_column: str = "doc_id",
                     text_column: str = "text") -> LanguageModel | None:
-    """Fit on whole labelled texts of up to ``FIT_TEXT_BYTES``, ``FIT_BYTES`` per language.
+    """Fit on about ``FIT_BYTES`` of labelled text in every language, or all if there is less.
 
-    ``language`` is null where a label may not be learned from.  Texts are chosen by a hash of
-    their id.  None if there is no labelled text.
+    ``language`` is null where a label may not be learned from.  Texts are chosen by a hash, and
+    of one longer than ``FIT_TEXT_BYTES`` the middle is read.  None if there is no labelled text.
+    The model takes a few MB per language.
     """
-    rows = (documents.select(language.alias("language"), F.col(text_column).alias("text"),
-                             F.xxhash64(F.lit(5), F.col(id_column)).alias("place"))
-            .where("language is not null and text is not null"))
-    names = (rows.groupBy("language").count().orderBy(F.desc("count"), "language")
-             .limit(MOST_LANGUAGES).select("language"))
-    chosen = Window.partitionBy("language").orderBy("place", "text")
-    sample = (rows.join(F.broadcast(names), "language")
-              .where((F.octet_length("text") <= FIT_TEXT_BYTES) & (F.octet_length("text") > 20))
-              .withColumn("turn", F.row_number().over(chosen)).where(F.col("turn") <= 100))
+    text = F.col(text_column).cast("binary")
+    size = F.least(F.octet_length(text), F.lit(FIT_TEXT_BYTES))
+    middle = F.floor((F.octet_length(text) - size) / 2).cast("int") + 1
+    rows = (documents.select(language.alias("language"), F.substring(text, middle, size).alias("piece"),
+                             F.xxhash64(F.lit(5), F.col(id_column), text).alias("place"))
+            .where((F.col("language").isNotNull()) & (F.octet_length("piece") > 0)))
+    totals = rows.groupBy("language").agg(F.sum(F.octet_length("piece")).alias("total"))
+    share = F.pmod("place", F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = (rows.join(F.broadcast(totals), "language")
+              .where(share * F.col("total") < SPARE * FIT_BYTES))
     texts: dict[str, list[bytes]] = {}
-    for row in sample.select("language", "text", "turn").orderBy("language", "turn").toLocalIterator():
+    for row in sample.select("language", "piece").orderBy("language", share, "piece").toLocalIterator():
         held = texts.setdefault(row.language, [])
         if sum(map(len, held)) < FIT_BYTES:
-            held.append(row.text.encode())
+            held.append(bytes(row.piece))
     return fit_languages({k: b" ".join(v) for k, v in texts.items()}) if texts else None
 
 
