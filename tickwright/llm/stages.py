@@ -27,18 +27,29 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key ``_row`` of their own, since ids may be null or repeated.
+
+    They are written with it, because Spark may number the rows differently when it reads them again.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by near copies, keep the one with the smallest id."""
-    groups = similar_texts.similar_texts(docs.select("doc_id", "text"))
-    others = stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents linked by near copies, keep one with the smallest id; null comes last."""
+    rows = _with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place")
+    groups = similar_texts.similar_texts(rows.select(place, "text"), "place")
+    others = stored(groups.where("component_id._row != place._row").select("place._row"), "near-copies")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, jobs.table(spark, sf_dir, "benchmark"))
-    leaked = stored(leaks.select("doc_id").distinct(), "leaked-documents")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_keys(docs)
+    leaks = decontamination.benchmark_leaks(rows, jobs.table(spark, sf_dir, "benchmark"), "_row")
+    leaked = stored(leaks.select("_row").distinct(), "leaked-documents")
+    return rows.join(leaked, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
