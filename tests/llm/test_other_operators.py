@@ -79,6 +79,17 @@ def test_links_declared_in_pages(spark):
     assert got == {("http://p.example/0", "https://a.example/x"), ("http://p.example/3", "http://b.example/")}
 
 
+def test_relative_links_are_resolved(spark):
+    want = {"/x?q=http://o.example/": "https://p.example/x?q=http://o.example/", "//b.example/y": "https://b.example/y",
+            "z": "https://p.example/a/b/z", "../z": "https://p.example/a/z", "../../../z": "https://p.example/z",
+            "./z#f": "https://p.example/a/b/z#f", "?n=2": "https://p.example/a/b/c?n=2",
+            "HTTP://c.example/": "HTTP://c.example/", "mailto:x@p.example": None}
+    rows = [("https://p.example/a/b/c?k=1", f'<link rel="canonical" href="{t}">') for t in want]
+    rows += [("https://q.example", '<meta http-equiv="refresh" content="0; url=next">'), ("no url", "<link rel=canonical href=/x>")]
+    got = url_filter.declared_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.dst for r in got) == sorted([*filter(None, want.values()), "https://q.example/next"])
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((12, 24))

@@ -46,6 +46,23 @@ def page_address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(host, path))
 
 
+def resolved_url(target: Column, page: Column) -> Column:
+    """A link's target as a full URL, seen from the page's own; null for other schemes and no target."""
+    origin = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url_path(page), r"(?s)^.*/", 0)
+    path, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    full = (F.when(path == "", url_path(page)).when(path.startswith("/"), path)
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path)))
+    steps = F.aggregate(
+        F.split(full, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when((target == "") | (origin == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^.*?:(?=//)", 0), target))
+            .otherwise(F.concat(origin, F.array_join(steps, "/"), rest)))
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``src`` and ``dst`` URLs of the canonical links and refresh redirects in the pages' heads."""
     canonical = F.regexp_extract(
@@ -54,8 +71,10 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     refresh = F.regexp_extract(
         F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0),
         r"(?i)\burl" + _TAG_VALUE, 1)
-    found = pages.select(F.col(url).alias("src"), F.explode(F.array(canonical, refresh)).alias("dst"))
-    return found.where(F.col("src").isNotNull() & F.col("dst").contains("://"))
+    found = (pages.select(F.col(url).alias("src"), F.explode(F.array(canonical, refresh)).alias("target"))
+             .where(F.col("src").isNotNull() & (F.col("target") != "")))
+    return (found.select("src", resolved_url(F.col("target"), F.col("src")).alias("dst"))
+            .where(F.col("dst").isNotNull()))
 
 
 def _best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
