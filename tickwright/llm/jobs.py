@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tickwright.llm import (decontamination, language, mixing, neighbours, quality, repeats, sharding,
+from tickwright.llm import (decontamination, language, licences, mixing, neighbours, quality, repeats, sharding,
                              similar_texts as similar, toxicity, url_filter)
 from tickwright.llm.storage import stored
 
@@ -139,3 +139,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train_languages(documents, F.when(~held_out, F.col("lang")))
     found = language.detect_language(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or quoted in every document, with the places where the main ones are named."""
+    found = licences.find_licences(table(spark, root, "documents"))
+    return licences.licence_report(found, range(len(licences.NAMES)))
