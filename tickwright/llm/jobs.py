@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tickwright.llm import (decontamination, language, licences, mixing, neighbours, quality, repeats, sharding,
-                             similar_texts as similar, toxicity, url_filter)
+from tickwright.llm import (decontamination, filter_audit, language, licences, mixing, neighbours, quality,
+                             repeats, sharding, similar_texts as similar, toxicity, url_filter)
 from tickwright.llm.storage import stored
 
 
@@ -145,3 +145,12 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licences named or quoted in every document, with the places where the main ones are named."""
     found = licences.find_licences(table(spark, root, "documents"))
     return licences.licence_report(found, range(len(licences.NAMES)))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order, per language, with the good and toxic texts lost."""
+    failures = filter_audit.filter_failures(table(spark, root, "documents"))
+    labels = table(spark, root, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    return filter_audit.filter_interactions(failures.join(labels, "id", "left"),
+                                            {"good": "good_lost", "toxic": "toxic_lost"})
