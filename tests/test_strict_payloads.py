@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.payload import is_one_object, parse_price_map
 from tickwright.operators.trades import parse_trades
+from tickwright.plans import quality
 from tickwright.sources.snapshots import read_market_snapshot
 
 from conftest import MESSAGE_DDL, message_rows
@@ -35,3 +36,20 @@ def test_standard_csv_quotes_are_read_exactly(spark, scratch):
     with open(os.path.join(scratch, "2024-01-01_markets.csv", "part-0.csv"), "w", newline="") as out:
         csv.writer(out).writerows([list("abcdefgh"), fields])
     assert list(read_market_snapshot(spark, scratch, "2024-01-01").collect()[0])[:8] == fields
+
+
+def test_price_text_is_plain(spark):
+    text = ('{"a":"1.50","a":12345678.9,"b":2.50,"c":1e3,"d":null,"e":"1.5E7","f":0.00001234,"g":-7,"h":1.5e-9,'
+            '"i":100,"j":""}')
+    row = spark.createDataFrame([(text,)], "t string").select(F.map_entries(parse_price_map(F.col("t"))).alias("m")).first()
+    assert [(e.key, e.value) for e in row.m] == [
+        ("a", "1.50"), ("a", "12345678.9"), ("b", "2.5"), ("c", "1000"), ("d", None), ("e", "1.5E7"), ("f", "0.00001234"),
+        ("g", "-7"), ("h", "0.0000000015"), ("i", "100"), ("j", "")]
+
+
+def test_only_whole_objects_of_the_exchange_are_published(spark, scratch):
+    good = ['{"exchange":"kopex","x":1}', ' {"exchange" : "kopex"} ']
+    bad = ["{'exchange':'kopex'}", '{"exchange":"kopex"} x', '{"exchange":"kopex"}{}', '{"exchange":"kopex","x":NaN}',
+           '{"exchange":"other"}', '{"exchange":["kopex"]}', '{}', "null", "", None]
+    spark.createDataFrame(message_rows(good + bad), MESSAGE_DDL).write.parquet(os.path.join(scratch, "trade_messages.parquet"))
+    assert sorted(bytes(r.value).decode() for r in quality.feed_publish(spark, scratch).collect()) == sorted(good)

@@ -49,15 +49,28 @@ def parse_trade_payload(text: Column) -> Column:
     return F.from_json(text, TRADE_PAYLOAD_SCHEMA, _STRICT_JSON)
 
 
+def _plain_text(value: Column) -> Column:
+    """A JSON value as text: a string as is, a number in plain decimal digits, null as null."""
+    text = F.try_variant_get(value, "$", "string")
+    # Only a number written with an exponent is read as a double; its text may need more digits.
+    exponent = text.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & (F.schema_of_variant(value) == "DOUBLE")
+    digits = text.try_cast("decimal(38, 12)").cast("string")
+    return F.when(exponent, F.coalesce(F.regexp_replace(digits, r"\.?0+$", ""), text)).otherwise(text)
+
+
 def parse_price_map(text: Column) -> Column:
     """Parse a price payload as a map of asset id to price text.
 
     Values keep their JSON text: a string as is, a bare number as its shortest decimal text,
     JSON null as null.  A key repeated in one object stays repeated, in text order.  Text
-    that is not a JSON object gives null.
+    that is not exactly one JSON object gives null: it is read as the only element of an array,
+    so text after the object does not go unnoticed.
     """
-    return F.from_json(F.when(is_one_object(text), text), PRICE_PAYLOAD_SCHEMA,
-                       {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string, variant>>",
+                           {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    # The one-element array binds the parsed value, so that the text is parsed once.
+    alone = F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0))))
+    return F.transform_values(F.get(alone, F.lit(0)), lambda _, value: _plain_text(value))
 
 
 def is_json_object_text(text: Column) -> Column:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickwright.functions.payload import is_one_object, finite_number, parse_price_map, \
-    payload_text
+from tickwright.functions.payload import finite_number, parse_price_map, payload_text
 
 TICK_KEY = ["partition", "offset", "pos"]
 # Order of ticks in time: received_at, then the message key and the entry position.
@@ -17,13 +16,14 @@ def explode_prices(messages: DataFrame) -> DataFrame:
 
     Output: the message columns (without ``value``), ``pos``, ``base`` (the key exactly as
     sent) and ``price_text`` (the value as text).  A message that is not a JSON object, or
-    an empty object, gives no rows.
+    an empty object, gives no rows.  The outer explode keeps the optimizer from parsing each
+    payload again in a filter on the size of the map.
     """
     keep = [c for c in messages.columns if c != "value"]
     text = messages.select(*keep, payload_text(F.col("value")).alias("_t"))
-    parsed = F.when(is_one_object(F.col("_t")), parse_price_map(F.col("_t")))
-    return (text.select(*keep, parsed.alias("_m"))
-            .select(*keep, F.posexplode("_m").alias("pos", "base", "price_text")))
+    return (text.select(*keep, parse_price_map(F.col("_t")).alias("_m"))
+            .select(*keep, F.posexplode_outer("_m").alias("pos", "base", "price_text"))
+            .where(F.col("pos").isNotNull()))
 
 
 def price_ticks(messages: DataFrame, dedupe: bool = True) -> DataFrame:

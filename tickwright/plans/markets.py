@@ -15,7 +15,8 @@ from tickwright.operators.markets import collection_rows, failure_report, file_c
 from tickwright.plans.params import date_param, latest
 from tickwright.schemas import MARKET_FIELDS, MARKET_HISTORY_COLUMNS
 from tickwright.session import run_folder, use_utc, work_root
-from tickwright.sinks.tables import append_table, replace_partitions, write_snapshot_csv
+from tickwright.sinks.replaceable import ReplaceableTable
+from tickwright.sinks.tables import append_table, write_snapshot_csv
 from tickwright.sources import tables
 from tickwright.sources.snapshots import snapshot_day_of_file, snapshot_folder_name
 
@@ -85,21 +86,17 @@ def market_history_replace_day(spark: SparkSession, root: str, day=None,
     """Build the history from every stored day, then reload ``day`` replacing its rows.
 
     All days load in one job (rejected days are left out, as a failed load leaves the
-    history unchanged); the reload replaces only the partition of its day.
+    history unchanged); the reload replaces the partition of its day at once.
     """
     use_utc(spark)
     lines = tables.market_csv_lines(spark, root)
-    history = history or os.path.join(run_folder(spark, "market_history"), "history")
-    parsed = parse_snapshot_lines(lines)
-    all_days = history_rows(parsed, keyed_ids=False).withColumn("load_id", F.lit("initial"))
-    append_table(all_days, history, ["day"])
+    history = ReplaceableTable(history or os.path.join(run_folder(spark, "market_history"), "history"), ["day"])
+    history.replace(history_rows(parse_snapshot_lines(lines), keyed_ids=False))
     day = _day_text(day) if day else _latest_value(lines, snapshot_day_of_file(F.col("file_name")))
     prefix = snapshot_folder_name(day) + "/"
-    one = parse_snapshot_lines(lines.where(F.col("file_name").startswith(prefix)))
-    if not one.where(F.col("is_data") & F.col("wrong_width")).limit(1).count():
-        reload = history_rows(one, keyed_ids=False).withColumn("load_id", F.lit("reload"))
-        replace_partitions(reload, history, ["day"])
-    return spark.read.parquet(history).select(*MARKET_HISTORY_COLUMNS)
+    history.replace(history_rows(parse_snapshot_lines(lines.where(F.col("file_name").startswith(prefix))),
+                                 keyed_ids=False))
+    return history.read(spark).select(*MARKET_HISTORY_COLUMNS)
 
 
 def market_collection(spark: SparkSession, root: str, day=None,

@@ -1,7 +1,9 @@
-"""Writers: history tables, keyed merges, snapshots, quarantine and topic publishing."""
+"""Table writers."""
 
-from tickwright.sinks.tables import TableSink, append_table, replace_partitions, \
-    merge_by_key, write_snapshot_csv, publish_messages, table_exists, write_table
+from tickwright.sinks.replaceable import ReplaceableTable
+from tickwright.sinks.stores import HotTableSink
+from tickwright.sinks.tables import TableSink, append_table, write_snapshot_csv, \
+    publish_messages, table_exists, write_table
 
-__all__ = ["TableSink", "append_table", "replace_partitions", "merge_by_key",
-           "write_snapshot_csv", "publish_messages", "table_exists", "write_table"]
+__all__ = ["HotTableSink", "ReplaceableTable", "TableSink", "append_table", "write_snapshot_csv",
+           "publish_messages", "table_exists", "write_table"]

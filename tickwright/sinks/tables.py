@@ -1,15 +1,7 @@
 """Table writers.
 
 A :class:`TableSink` is a Spark format name plus options, so a job can write Parquet files
-or a connector table (Cassandra, BigQuery, Kafka) without changing its transform.  The
-Parquet paths implement the table semantics the jobs need:
-
-* append, partitioned by a date column;
-* replace the partitions present in the written rows (dynamic partition overwrite), which
-  the output committer applies per partition at job commit;
-* merge by key: existing rows of the affected partitions are combined with the new rows in a
-  staging table, which then replaces those partitions.  Unaffected partitions are never
-  read or rewritten.
+or a connector table (Cassandra, BigQuery, Kafka) without changing its transform.
 """
 
 from __future__ import annotations
@@ -18,7 +10,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
 @dataclass
@@ -41,6 +33,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path`` with the given columns; empty if nothing has been written yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, sink: TableSink, mode: str = "append",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` to the sink with the given save mode."""
@@ -60,34 +59,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     write_table(df, TableSink(path), "append", partition_by)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay untouched."""
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by))
-    writer.parquet(path)
-
-
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 partition_by: list[str], staging: str) -> None:
-    """Upsert ``updates`` into the Parquet table at ``path`` by ``keys``.
-
-    Rows of the new data replace existing rows with the same key; existing rows of other keys
-    in the affected partitions are kept.  ``staging`` is a fresh folder for the combined
-    partitions, written before the target is touched, so the target is never read and
-    overwritten by the same job.  Keys must determine the partition values.
-    """
-    if table_exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = updates.select(*partition_by).distinct()
-        existing = current.join(touched, partition_by, "left_semi")
-        kept = existing.join(updates.select(*keys), keys, "left_anti")
-        combined = kept.unionByName(updates.select(*current.columns))
-    else:
-        combined = updates
-    combined.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, partition_by)
-
-
 def write_snapshot_csv(df: DataFrame, root: str, key: str) -> str:
     """Write rows as the UTF-8, headered CSV snapshot folder ``<root>/<key>``, replacing it."""
     target = os.path.join(root, key)
@@ -115,7 +86,8 @@ def publish_messages(df: DataFrame, sink: TableSink) -> None:
 def append_market_history(df: DataFrame, path: str) -> None:
     """Append market history rows to the table at ``path``, partitioned by ``day``.
 
-    A rerun appends the day again; use :func:`replace_partitions` to reload a day instead.
+    A rerun appends the day again; a :class:`~tickwright.sinks.replaceable.ReplaceableTable`
+    reloads a day instead.
     """
     rows = df if "day" in df.columns else df.withColumn("day", F.to_date("timestamp"))
     append_table(rows, path, ["day"])
