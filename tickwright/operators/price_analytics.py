@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickwright.functions.time import bucket_start
 from tickwright.operators.prices import TICK_ORDER
-from tickwright.operators.sequence import carry_forward, sign_change, with_previous
+from tickwright.operators.sequence import carry_forward, materialize, sign_change, with_previous
 from tickwright.operators.smoothing import smooth
 from tickwright.operators.trades import select_asset
 
@@ -119,8 +119,9 @@ def ewma(ticks: DataFrame, alpha: float = 0.1) -> DataFrame:
     return out.select("base", "minute_start", "close", "ewma")
 
 
-def moving_average_crossover(ticks: DataFrame, short: int = 6, long: int = 24) -> DataFrame:
-    """Hours where the short moving average of hourly closes crosses the long one."""
+def hourly_signals(ticks: DataFrame, short: int = 6, long: int = 24) -> DataFrame:
+    """Hourly closes with both moving averages and ``signal``: up or down where the short average
+    crosses the long one, else null."""
     c = closes(ticks, "1 hour", "hour_start")
     w = Window.partitionBy("base").orderBy("hour_start")
 
@@ -130,13 +131,39 @@ def moving_average_crossover(ticks: DataFrame, short: int = 6, long: int = 24) -
 
     out = c.withColumn("sma_short", sma(short)).withColumn("sma_long", sma(long))
     out = out.withColumn("_d", F.col("sma_short") - F.col("sma_long"))
-    out = out.withColumn("_pd", F.lag("_d").over(w))
-    out = out.withColumn("signal", sign_change(F.col("_pd"), F.col("_d")))
-    return (out.where(F.col("_d").isNotNull() & F.col("_pd").isNotNull()
-                      & F.col("signal").isNotNull())
+    return (out.withColumn("signal", sign_change(F.lag("_d").over(w), F.col("_d")))
             .select("base", "hour_start", "close", "sma_short", "sma_long", "signal"))
 
 
+def moving_average_crossover(ticks: DataFrame, short: int = 6, long: int = 24) -> DataFrame:
+    """Hours where the short moving average of hourly closes crosses the long one."""
+    return hourly_signals(ticks, short, long).where(F.col("signal").isNotNull())
+
+
+def backtest(signals: DataFrame) -> DataFrame:
+    """What buying on every up signal and selling on every down signal returns, per asset.
+
+    ``signals`` has base, hour_start, close and signal.  Equity starts at 1 and follows the close while a
+    position is held.  Assets with a close of 0 or below are left out.  The windows run over one
+    row per asset and hour.
+    """
+    w = Window.partitionBy("base").orderBy("hour_start")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.coalesce(F.last("signal", ignorenulls=True).over(so_far) == "up", F.lit(False))
+    lowest = F.min("close").over(Window.partitionBy("base"))
+    steps = (signals.withColumn("lowest", lowest).where(F.col("lowest") > 0).withColumn("held", held)
+             .withColumn("was_held", F.coalesce(F.lag("held").over(w), F.lit(False)))
+             .withColumn("growth", F.when(F.col("was_held"), F.log(F.col("close") / F.lag("close").over(w)))
+                         .otherwise(0.0))
+             .withColumn("equity", F.exp(F.sum("growth").over(so_far)))
+             .withColumn("fall", 1 - F.col("equity") / F.max("equity").over(so_far)))
+    return (steps.groupBy("base").agg(
+        F.count(F.when(F.col("held") & ~F.col("was_held"), 1)).alias("buys"),
+        (F.max_by("equity", "hour_start") - 1).alias("strategy_return"),
+        (F.max_by("close", "hour_start") / F.min_by("close", "hour_start") - 1).alias("hold_return"),
+        F.max("fall").alias("max_drawdown")))
+
+
 def rsi(ticks: DataFrame, n: int = 14) -> DataFrame:
     """Relative strength index of hourly closes with Wilder smoothing over ``n`` hours."""
     c = closes(ticks, "1 hour", "hour_start")
@@ -240,6 +267,23 @@ def stale_assets(ticks: DataFrame, tracked: DataFrame, as_of: Column,
             .select("asset_id", "last_tick", "age_seconds"))
 
 
+def price_at(points: DataFrame, ticks: DataFrame, asset: str = "base", at: str = "at",
+             out: str = "feed_price", bucket: str = "1 minute") -> DataFrame:
+    """Add ``out`` to every row: the price of the latest tick of its ``asset`` at or before ``at``.
+
+    Ticks and rows are stacked into one timeline per asset, ticks first at equal times, and the last
+    price is carried forward.  Rows without an asset or an earlier tick get null.
+    """
+    p = points.select(F.col(asset).alias("_asset"), F.col(at).alias("_time"), F.lit(1).alias("_kind"),
+                      F.lit(0).alias("_partition"), F.lit(0).cast("long").alias("_offset"), F.lit(0).alias("_pos"),
+                      F.lit(None).cast("double").alias("_tick"), F.struct(*points.columns).alias("_point"))
+    t = ticks.select("base", "tick_time", F.lit(0), "partition", "offset", "pos", "price",
+                     F.lit(None).cast(p.schema["_point"].dataType))
+    order = ["_time", "_kind", "_partition", "_offset", "_pos"]
+    both = carry_forward(materialize(p.union(t)), ["_asset"], order, "_tick", "_time", bucket, out="_price")
+    return both.where(F.col("_kind") == 1).select("_point.*", F.col("_price").alias(out))
+
+
 def feed_price_before(points: DataFrame, ticks: DataFrame,
                       bucket: str = "1 minute") -> DataFrame:
     """For each (base, at) point, the price of the latest tick strictly before ``at``."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickwright.functions.time import bucket_start
+from tickwright.operators.price_analytics import price_at
 from tickwright.operators.sequence import carry_forward, materialize, with_previous
 from tickwright.operators.trades import select_asset, with_notional
 
@@ -334,6 +335,44 @@ def price_asof(trades: DataFrame, ticks: DataFrame, bucket: str = "1 minute") ->
                       .alias("deviation_pct"))
 
 
+def fill_usd_prices(trades: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Give trades without a USD price one: their price times the quote asset's latest feed price.
+
+    Only trades that need it take part in the as-of match.  ``source`` is ``sent`` or ``derived``, or null
+    where the price stays unknown.
+    """
+    wanted = ["partition", "offset", "base", "quote", "trade_time", "price"]
+    missing = F.col("price_usd").isNull()
+    sent = trades.where(~missing).select(*wanted, "price_usd", F.lit("sent").alias("source"))
+    filled = price_at(trades.where(missing).select(*wanted), ticks, asset="quote", at="trade_time")
+    usd = F.col("price") * F.col("feed_price")
+    return sent.unionByName(filled.select(
+        *wanted, usd.alias("price_usd"), F.when(usd.isNotNull(), F.lit("derived")).alias("source")))
+
+
+def large_trade_aftermath(trades: DataFrame, ticks: DataFrame, min_usd: float = 10_000.0,
+                          horizons: tuple[int, ...] = (1, 5, 15, 60)) -> DataFrame:
+    """How the feed price moves within some minutes after large buys and sells, per asset.
+
+    Trades without a price at their time are left out, and so are horizons that end after the last tick.
+    """
+    large = trades.where((F.col("volume") * F.col("price_usd") >= min_usd) & F.col("base").isNotNull()
+                         & F.col("direction").isin("buy", "sell"))
+    minutes = F.explode(F.array(*(F.lit(m) for m in (0, *horizons)))).alias("minutes")
+    points = large.select("partition", "offset", "base", "direction", "trade_time", minutes).withColumn(
+        "at", F.col("trade_time") + F.make_dt_interval(mins=F.col("minutes")))
+    last = ticks.select(F.max("tick_time")).scalar()
+    priced = price_at(points.where((F.col("minutes") == 0) | (F.col("at") <= last)), ticks)
+    moves = (priced.groupBy("partition", "offset", "base", "direction").agg(
+        F.max(F.when(F.col("minutes") == 0, F.col("feed_price"))).alias("before"),
+        F.collect_list(F.struct("minutes", "feed_price")).alias("after"))
+        .select("base", "direction", "before", F.inline("after")).where("minutes > 0 and before is not null"))
+    move = 100 * (F.col("feed_price") - F.col("before")) / F.col("before")
+    return moves.groupBy("base", "direction", F.col("minutes").alias("horizon_minutes")).agg(
+        F.count("*").alias("trades"), F.avg(move).alias("mean_move_pct"),
+        F.avg((move > 0).cast("int")).alias("rise_share"))
+
+
 def anomaly_scores(trades: DataFrame, bucket: str = "1 minute") -> DataFrame:
     """Score each trade by how unusual its size, price and timing are for its asset.
 

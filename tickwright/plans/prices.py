@@ -76,6 +76,11 @@ def moving_average_crossover(spark: SparkSession, root: str) -> DataFrame:
     return pa.moving_average_crossover(usable_ticks(_ticks(spark, root)))
 
 
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What trading each asset on its moving-average crossovers would have earned, against holding it."""
+    return pa.backtest(pa.hourly_signals(usable_ticks(_ticks(spark, root))))
+
+
 def rsi_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The 14-hour relative strength index per asset."""
     return pa.rsi(usable_ticks(_ticks(spark, root)))

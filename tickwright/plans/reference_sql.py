@@ -663,6 +663,59 @@ SELECT coalesce(s.base, t.base) AS base, s.snapshot_usd, t.trade_usd,
 FROM s FULL OUTER JOIN t ON s.base = t.base
 """
 
+TRACKED_MARKET_FETCH_SQL = """
+WITH r AS (SELECT asset, status, body, timezone('UTC', fetched_at) AS seen FROM market_responses),
+f AS (SELECT *, row_number() OVER (PARTITION BY CAST(seen AS DATE), asset
+        ORDER BY seen, status, body NULLS FIRST) AS n FROM r),
+ok AS (SELECT CAST(seen AS DATE) AS day, body::JSON AS j FROM f
+       WHERE n = 1 AND asset IN (SELECT asset_id FROM coin_assets WHERE tracked) AND status = 200
+       AND json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.data') = 'ARRAY'),
+m AS (SELECT day, unnest(json_extract(j, '$.data[*]')) AS e FROM ok)
+SELECT strftime(day + 1, '%Y-%m-%d') || '_markets.csv' AS file_key, e->>'$.exchange' AS exchange,
+  e->>'$.base' AS base, e->>'$.quote' AS quote, e->>'$.baseSymbol' AS base_symbol, e->>'$.quoteSymbol' AS quote_symbol,
+  e->>'$.volumeUsd24Hr' AS volume_usd_24_hr, e->>'$.priceUsd' AS price_usd, e->>'$.volumePercent' AS volume_percent
+FROM m
+"""
+
+ASSET_DAILY_MART_SQL = _with(VALID_TRADES, PRICE_TICKS, SNAPSHOT_ROWS, """
+t AS (SELECT CAST(trade_time AS DATE) AS day, base, count(*) AS trades, sum(volume * price_usd) AS trade_usd
+      FROM vt WHERE base IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT *, {'t': tick_time, 'p': "partition", 'o': "offset", 'i': pos} AS place FROM usable),
+p AS (SELECT CAST(tick_time AS DATE) AS day, base, arg_min(price, place) AS feed_open, arg_max(price, place) AS feed_close
+      FROM o GROUP BY 1, 2),
+s AS (SELECT day - 1 AS day, base, sum(volume_usd_24_hr) AS reported_usd, count(DISTINCT exchange) AS exchanges
+      FROM snap WHERE base IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT day, base FROM t UNION SELECT day, base FROM p UNION SELECT day, base FROM s)""") + """
+SELECT CAST(k.day AS DATE) AS day, k.base, coalesce(trades, 0) AS trades, trade_usd, feed_open, feed_close, reported_usd, exchanges
+FROM k LEFT JOIN t ON k.day = t.day AND k.base = t.base LEFT JOIN p ON k.day = p.day AND k.base = p.base
+LEFT JOIN s ON k.day = s.day AND k.base = s.base
+"""
+
+# The latest usable tick of every asset and moment.
+LAST_TICKS = """
+last_tick AS (SELECT base, tick_time, arg_max(price, {'p': "partition", 'o': "offset", 'i': pos}) AS price
+              FROM usable GROUP BY base, tick_time)"""
+
+TRADE_USD_PRICE_FILL_SQL = _with(VALID_TRADES, PRICE_TICKS, LAST_TICKS) + """
+SELECT t."partition", t."offset", t.base, t.quote, t.trade_time, t.price,
+  coalesce(t.price_usd, t.price * l.price) AS price_usd,
+  CASE WHEN t.price_usd IS NOT NULL THEN 'sent' WHEN t.price * l.price IS NOT NULL THEN 'derived' END AS source
+FROM vt t ASOF LEFT JOIN last_tick l ON t.quote = l.base AND t.trade_time >= l.tick_time
+"""
+
+LARGE_TRADE_AFTERMATH_SQL = _with(VALID_TRADES, PRICE_TICKS.replace("isfinite(price)", "isfinite(price) AND price > 0"),
+                                  LAST_TICKS, """
+l AS (SELECT "partition", "offset", base, direction, trade_time FROM vt WHERE base IS NOT NULL
+      AND direction IN ('buy', 'sell') AND volume * price_usd >= 10000),
+b AS (SELECT l.*, k.price AS before FROM l ASOF JOIN last_tick k ON l.base = k.base AND l.trade_time >= k.tick_time),
+h AS (SELECT b.*, m, trade_time + to_minutes(m) AS at FROM b, unnest([1, 5, 15, 60]) AS u(m)
+      WHERE trade_time + to_minutes(m) <= (SELECT max(tick_time) FROM usable)),
+a AS (SELECT h.*, 100 * (k.price - before) / before AS move
+      FROM h ASOF JOIN last_tick k ON h.base = k.base AND h.at >= k.tick_time)""") + """
+SELECT base, direction, CAST(m AS INTEGER) AS horizon_minutes, count(*) AS trades, avg(move) AS mean_move_pct,
+  avg(CASE WHEN move > 0 THEN 1.0 ELSE 0.0 END) AS rise_share FROM a GROUP BY 1, 2, 3
+"""
+
 # Name of each job -> the SQL stating its result with default parameters.
 QUERIES = {
     "asset_list": ASSET_LIST_SQL,
@@ -724,4 +777,8 @@ QUERIES = {
     "rolling_24h_volume_stream": ROLLING_24H_VOLUME_SQL,
     "trading_sessions_stream": TRADING_SESSIONS_SQL,
     "late_trade_split_stream": LATE_TRADE_SPLIT_SQL,
+    "tracked_market_fetch": TRACKED_MARKET_FETCH_SQL,
+    "asset_daily_mart": ASSET_DAILY_MART_SQL,
+    "trade_usd_price_fill": TRADE_USD_PRICE_FILL_SQL,
+    "large_trade_aftermath": LARGE_TRADE_AFTERMATH_SQL,
 }

@@ -140,6 +140,19 @@ def trade_price_asof(spark: SparkSession, root: str) -> DataFrame:
     return ta.price_asof(trades, ticks)
 
 
+def trade_usd_price_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade with a USD price: the one that was sent, else one derived from its quote asset."""
+    trades = _trades(spark, root, ["base", "quote", "price", "price_usd"])
+    return ta.fill_usd_prices(trades, usable_ticks(price_ticks(tables.price_messages(spark, root))))
+
+
+def large_trade_aftermath(spark: SparkSession, root: str, min_usd: float = 10_000.0) -> DataFrame:
+    """How the price moves 1 to 60 minutes after trades of at least ``min_usd``."""
+    trades = _trades(spark, root, ["base", "direction", "volume", "price_usd"])
+    ticks = usable_ticks(price_ticks(tables.price_messages(spark, root)), positive=True)
+    return ta.large_trade_aftermath(trades, ticks, min_usd)
+
+
 def trade_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per trade: how unusual its size, price and timing are for its asset."""
     return ta.anomaly_scores(_trades(spark, root, ["base", "volume", "price_usd"]))

@@ -13,9 +13,11 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, types as T
 
-RESPONSE_DDL = "asset string, status int, body string, fetched_at timestamp"
+#: What a request adds to its row.
+ANSWER_FIELDS = [T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType()),
+                 T.StructField("fetched_at", T.TimestampType())]
 
 
 def http_fetch(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
@@ -40,18 +42,20 @@ def fetch_market_responses(assets: DataFrame, url_template: str,
     The status is null when no response arrived.
 
     ``url_template`` holds ``{asset}``, for example ``https://host/v2/assets/{asset}/markets``.
+    Columns of ``assets`` other than ``asset_col`` are passed on.
     """
     get = fetch or http_fetch
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for asset in pdf[asset_col]:
+        for requests in batches:
+            answers = []
+            for asset in requests["asset"]:
                 status, body = get(url_template.format(asset=asset))
-                rows.append((asset, status, body,
-                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            yield (pd.DataFrame(rows, columns=["asset", "status", "body", "fetched_at"])
-                   .astype({"status": "Int32"}))
-
-    return (assets.select(F.col(asset_col)).repartition(concurrency)
-            .mapInPandas(run, RESPONSE_DDL))
+                answers.append((status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+            columns = pd.DataFrame(answers, columns=["status", "body", "fetched_at"]).astype({"status": "Int32"})
+            yield pd.concat([requests.reset_index(drop=True), columns], axis=1)
+
+    requests = assets.withColumnRenamed(asset_col, "asset")
+    requests = requests.select("asset", *[c for c in requests.columns if c != "asset"])
+    schema = T.StructType([*requests.schema.fields, *ANSWER_FIELDS])
+    return requests.repartition(concurrency).mapInPandas(run, schema)
