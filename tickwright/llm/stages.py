@@ -45,11 +45,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    rows = _with_row_keys(docs)
-    leaks = decontamination.benchmark_leaks(rows, jobs.table(spark, sf_dir, "benchmark"), "_row")
-    leaked = stored(leaks.select("_row").distinct(), "leaked-documents")
-    return rows.join(leaked, "_row", "left_anti").select(*docs.columns)
+    """Drop documents that contain a benchmark item.
+
+    Documents are told apart by id and text, so rows without an id, or with the same one, are judged
+    on their own, and the documents need not be written again with keys.
+    """
+    key = F.struct(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    leaks = decontamination.benchmark_leaks(docs.select(key.alias("_document"), "text"),
+                                            jobs.table(spark, sf_dir, "benchmark"), "_document")
+    leaked = stored(leaks.select("_document.*").distinct(), "leaked-documents")
+    same = docs["doc_id"].eqNullSafe(leaked["_id"]) & (F.xxhash64(docs["text"]) == leaked["_text"])
+    return docs.join(leaked, same, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
