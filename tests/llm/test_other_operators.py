@@ -71,6 +71,19 @@ def test_decisions_reach_aliases_and_allow_wins(spark):
         7: ("notbad.example", "/", None, "allow"), 8: ("", "", None, "allow")}
 
 
+def test_link_ends_outside_the_table_vote_and_queries_tell_pages_apart(spark):
+    rules = [url_filter.Rule("block", "bad.example", "/")]
+    urls = ["http://a.example/page", "http://shop.example/item?id=1#top", "http://www.shop.example/item/?id=1",
+            "http://shop.example/item?id=2", "http://shop.example/item"]
+    pages = spark.createDataFrame([(i, u, "mine") for i, u in enumerate(urls)], "page_id int, url string, vote string")
+    links = spark.createDataFrame([("http://a.example/page", "http://bad.example/x"),
+                                   ("http://shop.example/item?id=1", "http://bad.example/y")], "src string, dst string")
+    got = url_filter.filter_urls(pages, links, rules).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "block", "block", "allow", "allow"]
+    assert {r.vote for r in got} == {"mine"}
+    assert url_filter.filter_urls(pages.where("false"), links, rules).count() == 0
+
+
 def test_links_declared_in_pages(spark):
     html = ["<link href='https://a.example/x' rel=canonical>", "<p>rel=canonical</p>", None,
             '<META http-equiv="refresh" content="0; url=http://b.example/">']

@@ -39,11 +39,12 @@ def url_path(url: Column) -> Column:
 
 
 def page_address(url: Column) -> Column:
-    """The address that a URL's usual aliases share: no scheme, query, fragment, closing slash or
-    leading ``www.`` or ``m.``; null for text that is no URL."""
+    """The address that a URL's usual aliases share: no scheme, fragment, closing slash or leading
+    ``www.`` or ``m.``; null for text that is no URL.  The query stays, since it often names the page."""
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
     path = F.regexp_replace(url_path(url), r"(/index\.html?|/+)$", "")
-    return F.when(url_host(url) != "", F.concat(host, path))
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1)
+    return F.when(url_host(url) != "", F.concat(host, path, query))
 
 
 def resolved_url(target: Column, page: Column) -> Column:
@@ -89,9 +90,9 @@ def _best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def filter_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every page.
 
-    ``links`` has the ``src`` and ``dst`` URLs of redirects and canonical links.  A page that no
-    rule fits is allowed if a rule allows one of its aliases, else blocked if a rule blocks one,
-    else allowed.  Null URLs and text without ``://`` have no host and no alias and are allowed.
+    ``links`` has the ``src`` and ``dst`` URLs of redirects and canonical links; their ends need not be
+    pages of the table.  A page that no rule fits is allowed if a rule allows one of its aliases,
+    else blocked if a rule blocks one, else allowed.  Null URLs and text without ``://`` have no host and no alias and are allowed.
     ``rules`` are part of the query plan, so keep them to a few thousand.
     """
     judged = (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url)),
@@ -99,17 +100,21 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], url:
               .withColumn("_best", _best_rule(F.col("host"), F.col("path"), rules)))
     edges = links.select(page_address(F.col("src")).alias("src"), page_address(F.col("dst")).alias("dst"))
     groups = component_labels(edges)
-    votes = (judged.where(F.col("_best").isNotNull()).groupBy("_address")
-             .agg(F.min(F.col("_best.verdict")).alias("vote")))  # allow comes before block
+    ends = links.select(F.explode(F.array("src", "dst")).alias("end"))
+    linked_urls = ends.select(page_address(F.col("end")).alias("_address"),
+                              _best_rule(url_host(F.col("end")), url_path(F.col("end")), rules).alias("_best"))
+    votes = (judged.select("_address", "_best").unionByName(linked_urls)
+             .where(F.col("_best").isNotNull()).groupBy("_address")
+             .agg(F.min(F.col("_best.verdict")).alias("_vote")))  # allow comes before block
     placed = (votes.join(groups, votes["_address"] == groups["node"], "left")
-              .select("_address", "vote", "component"))
+              .select("_address", "_vote", "component"))
     by_group = (placed.where(F.col("component").isNotNull()).groupBy("component")
-                .agg(F.min("vote").alias("vote")))
-    linked = groups.join(by_group, "component").select(F.col("node").alias("_address"), "vote")
-    decided = materialize(placed.where(F.col("component").isNull()).select("_address", "vote")
+                .agg(F.min("_vote").alias("_vote")))
+    linked = groups.join(by_group, "component").select(F.col("node").alias("_address"), "_vote")
+    decided = materialize(placed.where(F.col("component").isNull()).select("_address", "_vote")
                           .unionByName(linked).withColumnRenamed("_address", "_of"))
     return (judged.join(decided, F.col("_address") == F.col("_of"), "left")
             .withColumns({"rule": F.col("_best.rule"),
-                          "verdict": F.coalesce("_best.verdict", "vote", F.lit("allow"))})
+                          "verdict": F.coalesce("_best.verdict", "_vote", F.lit("allow"))})
             .select(*[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")],
                     "host", "path", "rule", "verdict"))
