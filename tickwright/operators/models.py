@@ -55,7 +55,11 @@ def _lags(df: DataFrame, col: str, n: int, names: str) -> tuple[DataFrame, list[
 
 
 def direction_dataset(closes: DataFrame, hourly: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Rows with features and ``label`` = 1 when the next consecutive hour closes higher."""
+    """Rows with features and ``label`` = 1 when the next hour closes higher.
+
+    The label is null for an asset's newest hour; earlier hours without a close in the next one are
+    left out.  Returns are those of this and the two hours before it, 0 where a close is missing.
+    """
     w = Window.partitionBy("base").orderBy("hour_start")
     c = (closes.where(F.col("close") > 0)
          .withColumn("_prev_h", F.lag("hour_start").over(w))
@@ -65,9 +69,12 @@ def direction_dataset(closes: DataFrame, hourly: DataFrame) -> tuple[DataFrame,
     one = F.expr("INTERVAL 1 HOUR")
     c = c.withColumn("ret", F.when(F.col("_prev_h") == F.col("hour_start") - one,
                                    F.log(F.col("close") / F.col("_prev_c"))))
-    labelled = c.where(F.col("_next_h") == F.col("hour_start") + one).withColumn(
+    ret_cols = [f"ret_{k + 1}" for k in range(3)]
+    for k, name in enumerate(ret_cols):
+        earlier = F.lag("hour_start", k).over(w) == F.col("hour_start") - F.expr(f"INTERVAL {k} HOURS")
+        c = c.withColumn(name, F.when(earlier, F.lag("ret", k).over(w)))
+    data = c.where(F.col("_next_h").isNull() | (F.col("_next_h") == F.col("hour_start") + one)).withColumn(
         "label", (F.col("_next_c") > F.col("close")).cast("double"))
-    data, ret_cols = _lags(labelled, "ret", 3, "ret")
     data = data.join(hourly, ["base", "hour_start"], "left").fillna(
         {"trades": 0, "volume_usd": 0.0, "buy_share": 0.5, "imbalance": 0.0})
     data = data.withColumn("log_volume", F.log1p("volume_usd")).fillna(0.0, subset=ret_cols)
@@ -101,7 +108,8 @@ def dense_hourly_volume(hourly: DataFrame) -> DataFrame:
 
 
 def volume_dataset(dense: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Rows with lagged log volumes, hour of day and ``label`` = next hour's log volume."""
+    """Rows with lagged log volumes, hour of day and ``label`` = next hour's log volume, null for an
+    asset's newest hour."""
     w = Window.partitionBy("base").orderBy("hour_start")
     d = dense.withColumn("log_volume", F.log1p("volume_usd"))
     d = d.withColumn("label", F.lead("log_volume").over(w))
@@ -110,7 +118,7 @@ def volume_dataset(dense: DataFrame) -> tuple[DataFrame, list[str]]:
     data = data.withColumn("hour_sin", F.sin(F.hour("hour_start") * (2 * 3.141592653589793 / 24)))
     data = data.withColumn("hour_cos", F.cos(F.hour("hour_start") * (2 * 3.141592653589793 / 24)))
     features = lag_cols + ["lv_24", "trades", "hour_sin", "hour_cos"]
-    return (data.where(F.col("label").isNotNull()).fillna(0.0, subset=features)
+    return (data.fillna(0.0, subset=features)
             .select("base", "hour_start", "volume_usd", "label", *features), features)
 
 

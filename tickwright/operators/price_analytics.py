@@ -203,35 +203,23 @@ def hourly_returns(ticks: DataFrame) -> DataFrame:
             .select("base", "hour_start", F.log(F.col("close") / F.col("_pc")).alias("ret")))
 
 
-def return_correlation(returns: DataFrame, assets: list[str]) -> DataFrame:
+def return_correlation(returns: DataFrame, assets: DataFrame) -> DataFrame:
     """Pearson correlation of hourly returns for every pair of the given assets.
 
-    Returns are pivoted to one row per hour with a column per asset, and every pair's
-    moments are computed in a single aggregation over the hours.
+    ``assets`` has ``asset_id``.  Returns meet on their hour, and every pair is aggregated on its own;
+    pairs without a common hour stay, with ``n`` 0.
     """
-    assets = sorted(set(assets))
-    wide = returns.groupBy("hour_start").pivot("base", assets).agg(F.first("ret"))
-    aggs, pairs = [], []
-    for i, a in enumerate(assets):
-        for b in assets[i + 1:]:
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            xa = F.when(both, F.col(f"`{a}`"))
-            xb = F.when(both, F.col(f"`{b}`"))
-            tag = f"p{len(pairs)}"
-            aggs += [F.count(F.when(both, 1)).alias(f"{tag}_n"),
-                     F.corr(xa, xb).alias(f"{tag}_c"),
-                     F.var_pop(xa).alias(f"{tag}_va"), F.var_pop(xb).alias(f"{tag}_vb")]
-            pairs.append((a, b, tag))
-    if not pairs:
-        return returns.sparkSession.createDataFrame(
-            [], "asset_a string, asset_b string, n bigint, correlation double")
-    moments = wide.agg(*aggs)
-    rows = [F.struct(F.lit(a).alias("asset_a"), F.lit(b).alias("asset_b"),
-                     F.col(f"{t}_n").alias("n"),
-                     F.when((F.col(f"{t}_n") >= 3) & (F.col(f"{t}_va") > 0)
-                            & (F.col(f"{t}_vb") > 0), F.col(f"{t}_c")).alias("correlation"))
-            for a, b, t in pairs]
-    return moments.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    ids = assets.agg(F.array_sort(F.collect_set("asset_id")).alias("ids"))
+    pairs = (ids.select("ids", F.explode("ids").alias("asset_a"))
+             .select("asset_a", F.explode(F.filter("ids", lambda other: other > F.col("asset_a"))).alias("asset_b")))
+    a = returns.select("hour_start", F.col("base").alias("asset_a"), F.col("ret").alias("ret_a"))
+    b = returns.select("hour_start", F.col("base").alias("asset_b"), F.col("ret").alias("ret_b"))
+    moments = (a.join(b, "hour_start").where(F.col("asset_a") < F.col("asset_b")).groupBy("asset_a", "asset_b")
+               .agg(F.count("*").alias("n"), F.corr("ret_a", "ret_b").alias("c"), F.var_pop("ret_a").alias("va"),
+                    F.var_pop("ret_b").alias("vb")))
+    known = F.when((F.col("n") >= 3) & (F.col("va") > 0) & (F.col("vb") > 0), F.col("c"))
+    return pairs.join(moments, ["asset_a", "asset_b"], "left").select(
+        "asset_a", "asset_b", F.coalesce("n", F.lit(0)).alias("n"), known.alias("correlation"))
 
 
 def top_movers(ticks: DataFrame, as_of: Column, k: int = 5, hours: int = 24) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickwright.operators import price_analytics as pa
 from tickwright.operators.markets import snapshot_rows
 from tickwright.operators.prices import price_ticks, select_feed, tracked_assets, usable_ticks
+from tickwright.operators.sequence import materialize
 from tickwright.plans.params import latest, timestamp_param
 from tickwright.session import use_utc
 from tickwright.sources import tables
@@ -87,15 +88,10 @@ def rsi_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Pairwise correlation of hourly returns among the tracked assets.
-
-    The tracked ids name the pivot columns, so they are read first; they are the bounded
-    universe of the price feed, not data that grows with the ticks.
-    """
+    """Pairwise correlation of hourly returns among the tracked assets."""
     tracked = _tracked(spark, root)
-    ids = [r.asset_id for r in tracked.select("asset_id").distinct().collect()]
     ticks = usable_ticks(select_feed(_ticks(spark, root), tracked))
-    return pa.return_correlation(pa.hourly_returns(ticks), ids)
+    return pa.return_correlation(materialize(pa.hourly_returns(ticks)), tracked)
 
 
 def top_movers_24h(spark: SparkSession, root: str, as_of=None, k: int = 5) -> DataFrame:
