@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickwright.operators.index import market_index
 from tickwright.operators.markets import snapshot_rows
-from tickwright.operators.prices import TICK_ORDER, price_ticks, usable_ticks
+from tickwright.operators.prices import TICK_ORDER, price_ticks, select_feed, tracked_assets, usable_ticks
+from tickwright.operators.sequence import materialize
 from tickwright.operators.trades import valid_trades, with_notional
 from tickwright.session import run_folder, use_utc
 from tickwright.sinks.replaceable import ReplaceableTable
@@ -51,3 +53,13 @@ def asset_daily_mart(spark: SparkSession, root: str, day=None, target: str | Non
         chosen = F.to_date(F.lit(str(day)))
         mart.replace(rows.where(F.col("day") == chosen), spark.range(1).select(chosen.alias("day")))
     return mart.read(spark)
+
+
+def market_index_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The tracked assets as one number per hour: a basket divided by reported volume every day."""
+    use_utc(spark)
+    tracked = tracked_assets(tables.coin_assets(spark, root))
+    ticks = select_feed(usable_ticks(price_ticks(tables.price_messages(spark, root)), positive=True), tracked)
+    reported = select_feed(snapshot_rows(tables.market_csv_lines(spark, root)), tracked)
+    volumes = reported.groupBy("day", "base").agg(F.sum("volume_usd_24_hr").alias("volume"))
+    return market_index(materialize(ticks), materialize(volumes))
