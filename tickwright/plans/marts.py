@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwright.operators.index import market_index
 from tickwright.operators.markets import snapshot_rows
+from tickwright.operators.price_analytics import closes
 from tickwright.operators.prices import TICK_ORDER, price_ticks, select_feed, tracked_assets, usable_ticks
 from tickwright.operators.sequence import materialize
 from tickwright.operators.trades import valid_trades, with_notional
@@ -59,7 +60,11 @@ def market_index_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The tracked assets as one number per hour: a basket divided by reported volume every day."""
     use_utc(spark)
     tracked = tracked_assets(tables.coin_assets(spark, root))
-    ticks = select_feed(usable_ticks(price_ticks(tables.price_messages(spark, root)), positive=True), tracked)
+    ticks = select_feed(usable_ticks(price_ticks(tables.price_messages(spark, root))), tracked)
+    # The last price of an hour stands for the hour, so an hour that ends at 0 or below has none.
+    hourly = closes(ticks, "1 hour", "tick_time").where("close > 0").select(
+        F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), F.lit(0).alias("pos"), "base", "tick_time",
+        F.col("close").alias("price"))
     reported = select_feed(snapshot_rows(tables.market_csv_lines(spark, root)), tracked)
     volumes = reported.groupBy("day", "base").agg(F.sum("volume_usd_24_hr").alias("volume"))
-    return market_index(materialize(ticks), materialize(volumes))
+    return market_index(materialize(hourly), materialize(volumes))
