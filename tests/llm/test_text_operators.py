@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwright.llm import decontamination, language, repeats, similar_texts, toxicity
+from tickwright.llm.samples import sampled_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \t\n", "one", "one two", "Éa é", "a b c d e", "A b C d e", "a b c d e", "x " * 3000]
@@ -197,7 +198,29 @@ def test_toxicity_learns_words_outside_the_lexicons(spark):
         rows.append((i, " ".join(words), toxic))
     documents = spark.createDataFrame(rows + [(900, None, None), (901, "", None)],
                                       "doc_id long, text string, toxic boolean")
-    weights = toxicity.train_toxicity(documents, F.when(F.col("doc_id") % 3 != 0, F.col("toxic")))
+    weights = toxicity.train_toxicity(documents, documents.where("doc_id % 3 != 0").select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(documents, weights).collect()
     right = [(r.toxicity >= 0.3) == bool(r.toxic) for r in scored]
     assert len(right) == 602 and sum(right) >= 0.97 * len(right), sum(right)
+
+
+def test_toxicity_of_odd_tables(spark):
+    """Null and repeated ids share no more than a sample; an empty table has no scores."""
+    rows = [(None, f"plain words {i}", None) for i in range(40)]
+    rows += [(7, "you idiot", True)] * 30 + [(8, "", False), (9, None, False)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    labels = documents.where("doc_id is not null").select("doc_id", "toxic").distinct()
+    weights = toxicity.train_toxicity(documents, labels, limit=20)
+    scored = toxicity.score_toxicity(documents, weights).collect()
+    assert len(scored) == 72 and all(0 <= r.toxicity <= 1 for r in scored)
+    nothing = toxicity.train_toxicity(documents.where("false"), labels.where("false"))
+    assert not nothing.any()
+
+
+def test_samples_stay_within_their_limit(spark):
+    ids = [None] * 500 + [3] * 300 + list(range(10, 60))
+    rows = spark.createDataFrame([(i,) for i in ids], "id long").repartition(5)
+    for limit in (1, 40, 400, 840):
+        assert sampled_rows(rows, "id", limit).count() == limit
+    assert sampled_rows(rows, "id", 2000).count() == 850
+    assert sampled_rows(rows.where("false"), "id", 10).count() == 0

@@ -21,11 +21,10 @@ def _fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def _labelled(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and one label per document, null where there is none."""
-    labels = (table(spark, root, "labels").where(F.col(label).isNotNull())
-              .groupBy("doc_id").agg(F.max(label).alias("label")))
-    return table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+def _labels(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """``doc_id`` and one ``label`` for each labelled document."""
+    return (table(spark, root, "labels").where(F.col(label).isNotNull())
+            .groupBy("doc_id").agg(F.max(label).alias("label")))
 
 
 def _scored(scored: DataFrame, held_out: Column) -> DataFrame:
@@ -41,7 +40,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; learned without the labels of one document in five."""
     held_out = _fold(5) == 0
-    rows = _labelled(spark, root, "quality").where(~held_out)
+    rows = (table(spark, root, "documents").select("doc_id", "text")
+            .join(_labels(spark, root, "quality"), "doc_id", "left").where(~held_out))
     model = quality.train_quality(rows, F.col("label") == 1)
     documents = table(spark, root, "documents").select("doc_id", "text")
     return _scored(quality.score_quality(documents, model, name="score"), held_out)
@@ -50,9 +50,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; learned without the labels of one document in four."""
     held_out = _fold(4) == 2
-    rows = _labelled(spark, root, "toxic")
-    weights = toxicity.train_toxicity(rows, F.when(~held_out, F.col("label") == 1))
+    labels = (_labels(spark, root, "toxic").where(~held_out)
+              .select("doc_id", (F.col("label") == 1).alias("toxic")))
     documents = table(spark, root, "documents").select("doc_id", "text")
+    weights = toxicity.train_toxicity(documents, labels)
     return _scored(toxicity.score_toxicity(documents, weights, name="score"), held_out)
 
 

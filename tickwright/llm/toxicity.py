@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tickwright.llm.hashing import PUNCTUATION, grouped, hashed_runs, hashed_words
 from tickwright.llm.samples import sampled_rows
+from tickwright.llm.storage import stored
 from tickwright.llm.text_features import WORD_SLOTS, distinct_words, word_scores
 
 #: Most labelled and most unlabelled texts that are taken to fit.
@@ -158,11 +159,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, v
     return model
 
 
-def fit_words(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 120) -> np.ndarray:
+def fit_words(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, stands_for: np.ndarray,
+              steps: int = 120) -> np.ndarray:
     """Weights of a logistic regression on distinct words; the last one is the constant.
 
-    ``labels`` are probabilities.  Words in fewer than three texts get no weight.
+    ``labels`` are probabilities, and each text counts as the number of texts that it ``stands_for``.
+    Words in fewer than three texts get no weight.
     """
+    shares = stands_for / max(stands_for.sum(), 1)
     common = np.bincount(slots, minlength=WORD_SLOTS) > 2
     text = np.repeat(np.arange(len(labels)), np.diff(bounds))[common[slots]]
     used = np.flatnonzero(common)
@@ -170,7 +174,7 @@ def fit_words(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps:
     weights, first, second = (np.zeros(len(used) + 1) for _ in range(3))
     for step in range(1, steps + 1):
         raw = np.bincount(text, weights[place], len(labels)) + weights[-1]
-        slope = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) / max(len(labels), 1)
+        slope = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) * shares
         gradient = np.append(np.bincount(place, slope[text], len(used)), slope.sum())
         gradient[:-1] += 1e-4 * weights[:-1]
         first += 0.1 * (gradient - first)
@@ -201,18 +205,29 @@ def _words_of(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Table]:
             found.drop_columns(["slots"]))
 
 
-def train_toxicity(documents: DataFrame, toxic: Column, id_column: str = "doc_id",
+def _texts_of(rows: DataFrame, picked: DataFrame, key: str) -> DataFrame:
+    """The rows of ``picked``, a table of bounded size, with one text for each."""
+    return rows.join(F.broadcast(picked), key).groupBy(*picked.columns).agg(F.min("text").alias("text"))
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                    text_column: str = "text", limit: int = FIT_TEXTS) -> np.ndarray:
     """Word weights of the toxicity classifier.
 
-    ``toxic`` is true or false where a label may be learned from, else null.  Lexicons
-    are learned from at most ``limit`` labelled texts.  The label model counts the votes on all
-    documents; the classifier learns from its posterior labels on at most ``limit`` of them.
+    ``labels`` has the id column and a boolean ``toxic``, one row per document whose label may be
+    learned from.  Lexicons are learned from at most ``limit`` labelled texts.  The label model
+    counts the votes on all documents.  The classifier learns from its posterior labels on at most
+    ``limit`` texts: half with votes and half without, if there are enough of both, each weighed by
+    how many documents it stands for.
+
+    Rows with null ids are never labelled; rows with the same id share its label.
     """
-    rows = documents.select(F.col(id_column).alias("id"), toxic.alias("toxic"),
+    rows = documents.select(F.col(id_column).alias("id"),
                             F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
-    slots, bounds, labelled = _words_of(
-        sampled_rows(rows.where("toxic is not null"), "id", limit).select("toxic", "text"))
+    rows = rows.withColumn("key", F.xxhash64("id", "text"))
+    known = labels.select(F.col(id_column).alias("id"), "toxic").where("toxic is not null")
+    examples = sampled_rows(known.join(rows.select("id"), "id", "left_semi"), "id", limit)
+    slots, bounds, labelled = _words_of(_texts_of(rows, examples, "id").select("toxic", "text"))
     is_toxic = np.asarray(labelled["toxic"].to_numpy()).astype(bool)
     voters = documents.sparkSession.sparkContext.broadcast(
         build_voters(learn_lexicons(slots, bounds, is_toxic)))
@@ -220,26 +235,34 @@ def train_toxicity(documents: DataFrame, toxic: Column, id_column: str = "doc_id
     def vote(batches):
         for batch in batches:
             groups = grouped(batch.column("text").to_pylist())
-            votes = np.concatenate([voters.value.votes(g) for g in groups])
+            votes = np.concatenate([np.zeros(0, np.int64), *(voters.value.votes(g) for g in groups)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(votes), *(batch.column(c) for c in batch.schema.names[1:])],
                 ["votes", *batch.schema.names[1:]])
 
-    label = F.col("toxic").cast("double").alias("label")
-    patterns = (rows.select("text", label)
-                .mapInArrow(vote, "votes long, label double")
-                .groupBy("votes", "label").agg(F.count(F.lit(1)).alias("documents"))).toArrow()
+    kind = rows.schema["id"].dataType.simpleString()
+    voted = stored(rows.select("text", "id", "key").mapInArrow(vote, f"votes long, id {kind}, key long"),
+                   "toxicity-votes")
+    patterns = (voted.join(known, "id", "left")
+                .groupBy("votes", F.col("toxic").cast("double").alias("label"))
+                .agg(F.count(F.lit(1)).alias("documents"))).toArrow()
     if not patterns.num_rows:
         return np.zeros(WORD_SLOTS + 1)
-    labels = patterns["label"].to_numpy().astype(float)
-    model = fit_label_model(patterns["votes"].to_numpy(), patterns["documents"].to_numpy(), labels,
+    pattern, documents_of = patterns["votes"].to_numpy(), patterns["documents"].to_numpy()
+    model = fit_label_model(pattern, documents_of, patterns["label"].to_numpy().astype(float),
                             voters.value.count)
-    sample = sampled_rows(rows, "id", limit).select("text", label, F.col("text").alias("copy"))
-    voted = (sample.mapInArrow(vote, "votes long, label double, copy binary")
-             .withColumnRenamed("copy", "text"))
-    slots, bounds, found = _words_of(voted)
-    votes, labels = (found[c].to_numpy().astype(float) for c in ("votes", "label"))
-    return fit_words(slots, bounds, model.posterior(votes.astype(np.int64), labels))
+
+    # Half of the sample for each kind; what one kind cannot fill goes to the other.
+    fired, silent = (int(documents_of[part].sum()) for part in (pattern > 0, pattern == 0))
+    picked = [sampled_rows(voted.where(which).select("key"), "key", max(limit // 2, limit - others))
+              for which, others in (("votes > 0", silent), ("votes = 0", fired))]
+    sample = _texts_of(rows, picked[0].union(picked[1]).distinct(), "key")
+    slots, bounds, found = _words_of(sample.select("text", F.col("text").alias("copy"))
+                                     .mapInArrow(vote, "votes long, copy binary")
+                                     .withColumnRenamed("copy", "text"))
+    votes = found["votes"].to_numpy()
+    stands_for = np.where(votes > 0, fired / max((votes > 0).sum(), 1), silent / max((votes == 0).sum(), 1))
+    return fit_words(slots, bounds, model.posterior(votes, np.full(len(votes), np.nan)), stands_for)
 
 
 def score_toxicity(documents: DataFrame, weights: np.ndarray, text_column: str = "text",
