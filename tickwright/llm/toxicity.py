@@ -85,13 +85,14 @@ def build_voters(learned: list[np.ndarray]) -> Voters:
     return Voters(*tables, slot_voter, first + len(learned))
 
 
-def learn_lexicons(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
-    """Word slots that mark labelled toxic texts, dealt to several lexicons.
+def learn_lexicons(slots: np.ndarray, bounds: np.ndarray, labelled: pa.Table) -> list[np.ndarray]:
+    """Word slots that mark the texts labelled ``toxic``, dealt to several lexicons.
 
     Takes the word that occurs in the most toxic texts not yet explained and in hardly any
     harmless one, again and again, so that words which merely stand beside such words stay out.
     """
-    text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+    toxic = np.asarray(labelled["toxic"].to_numpy()).astype(bool)
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(bounds))
     known, harmless = (np.bincount(slots[of[text]], minlength=WORD_SLOTS) for of in (toxic, ~toxic))
     open_texts, chosen = toxic.copy(), []
     while len(chosen) < 40 * LEARNED_LEXICONS:
@@ -168,7 +169,7 @@ def fit_words(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, stands_
     """
     shares = stands_for / max(stands_for.sum(), 1)
     common = np.bincount(slots, minlength=WORD_SLOTS) > 2
-    text = np.repeat(np.arange(len(labels)), np.diff(bounds))[common[slots]]
+    text = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(bounds))[common[slots]].astype(np.int64)
     used = np.flatnonzero(common)
     place = (np.cumsum(common) - 1)[slots[common[slots]]]
     weights, first, second = (np.zeros(len(used) + 1) for _ in range(3))
@@ -194,14 +195,14 @@ def _words_of(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Table]:
             parts = [distinct_words(g) for g in grouped(batch.column("text").to_pylist())]
             lists = [s[a:b] for s, at in parts for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), pa.array(lists, pa.list_(pa.int64()))],
+                [*(batch.column(c) for c in others), pa.array(lists, pa.list_(pa.int32()))],
                 [*others, "slots"])
 
-    schema = rows.select(*others, F.lit(None).cast("array<long>").alias("slots")).schema
+    schema = rows.select(*others, F.lit(None).cast("array<int>").alias("slots")).schema
     found = rows.mapInArrow(pick, schema).toArrow()
     lists = found["slots"].combine_chunks()
     sizes = np.asarray(lists.value_lengths().to_numpy(zero_copy_only=False), np.int64)
-    return (np.asarray(lists.flatten()).astype(np.int64), np.concatenate(([0], np.cumsum(sizes))),
+    return (np.asarray(lists.flatten()).astype(np.int32), np.concatenate(([0], np.cumsum(sizes))),
             found.drop_columns(["slots"]))
 
 
@@ -227,10 +228,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
     known = labels.select(F.col(id_column).alias("id"), "toxic").where("toxic is not null")
     examples = sampled_rows(known.join(rows.select("id"), "id", "left_semi"), "id", limit)
-    slots, bounds, labelled = _words_of(_texts_of(rows, examples, "id").select("toxic", "text"))
-    is_toxic = np.asarray(labelled["toxic"].to_numpy()).astype(bool)
-    voters = documents.sparkSession.sparkContext.broadcast(
-        build_voters(learn_lexicons(slots, bounds, is_toxic)))
+    learned = learn_lexicons(*_words_of(_texts_of(rows, examples, "id").select("toxic", "text")))
+    voters = documents.sparkSession.sparkContext.broadcast(build_voters(learned))
 
     def vote(batches):
         for batch in batches:
