@@ -99,6 +99,28 @@ def test_repeats_match_a_scan_of_all_positions(spark, length):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_repetitive_text_is_sent_on_once():
+    import numpy as np
+    line = " ".join(_words(random.Random(3), 12)) + "\n"
+    for text, most in ((b"-" * 600_000, 10), ((line * 900).encode(), 300)):
+        strips = [(int(s), int(n), c) for _, starts, strings, copies in repeats._strips(text, 400)
+                  for s, n, c in zip(starts, strings, copies.to_pylist())]
+        assert len(strips) <= most
+        covered = np.zeros(len(text), bool)
+        for start, strings, copies in strips:
+            for r in copies or [{"first": start, "end": start + strings + 399}]:
+                covered[r["first"]:r["end"]] = True
+        assert covered.all()
+
+
+def test_repeats_of_a_long_run_of_one_byte(spark):
+    # The second text holds 400 bytes of the run, the third one too few.
+    texts = ["a" + "-" * 600_000 + "b", "c" + "-" * 400 + "d", "e" + "-" * 399 + "f"]
+    got = repeats.without_repeats(_documents(spark, texts), 400).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == {
+        0: (600_000, 1, b"ab"), 1: (400, 1, b"cd"), 2: (0, 0, texts[2].encode())}
+
+
 def test_leaks_are_found_with_replaced_words(spark):
     rng = random.Random(9)
     items = [_words(rng, n, 5000) for n in (9, 20, 40)]
